@@ -167,32 +167,6 @@ DENSITY_SCHEMA = StructType(
 )
 
 
-def _density_of_histogram(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Gaussian density on every whole day between the smallest and largest value.
-
-    The input is one group's histogram (value, count) with its bandwidth h and
-    size n. Values are whole days, so the kernel sum is a discrete convolution
-    of the counts with the sampled kernel: exact, and bounded by the day range
-    rather than by the number of claims.
-    """
-    lo, hi = int(pdf["x"].min()), int(pdf["x"].max())
-    h, n = float(pdf["h"].iloc[0]), float(pdf["n"].iloc[0])
-    counts = np.zeros(hi - lo + 1)
-    np.add.at(counts, pdf["x"].to_numpy(dtype=np.int64) - lo, pdf["c"].to_numpy(dtype=float))
-    offsets = np.arange(-(hi - lo), hi - lo + 1, dtype=float)
-    kernel = np.exp(-0.5 * (offsets / h) ** 2)
-    dens = np.convolve(counts, kernel)[hi - lo: 2 * (hi - lo) + 1] / (n * h * math.sqrt(2 * math.pi))
-    return pd.DataFrame(
-        {
-            "measure": pdf["measure"].iloc[0],
-            "account_id": pdf["account_id"].iloc[0],
-            "rating_group": pdf["rating_group"].iloc[0],
-            "day": np.arange(lo, hi + 1, dtype=np.int32),
-            "density": dens,
-        }
-    )
-
-
 def duration_density(durations: DataFrame) -> DataFrame:
     """Kernel density of settle times and open ages per measure, account and group.
 
@@ -222,4 +196,31 @@ def duration_density(durations: DataFrame) -> DataFrame:
     h = 1.06 * spread * F.pow(F.col("n").cast("double"), F.lit(-0.2))
     bw = stats.select(*DENSITY_KEY, "n", h.alias("h")).where(F.col("h").isNotNull() & (F.col("h") > 0) & ~F.isnan("h"))
     hist = values.groupBy(*DENSITY_KEY, "x").agg(F.count("*").alias("c"))
+
+    # Defined here so that it ships to executors by value.
+    def _density_of_histogram(pdf: pd.DataFrame) -> pd.DataFrame:
+        """Gaussian density on every whole day between the smallest and largest value.
+
+        The input is one group's histogram (value, count) with its bandwidth h and
+        size n. Values are whole days, so the kernel sum is a discrete convolution
+        of the counts with the sampled kernel: exact, and bounded by the day range
+        rather than by the number of claims.
+        """
+        lo, hi = int(pdf["x"].min()), int(pdf["x"].max())
+        h, n = float(pdf["h"].iloc[0]), float(pdf["n"].iloc[0])
+        counts = np.zeros(hi - lo + 1)
+        np.add.at(counts, pdf["x"].to_numpy(dtype=np.int64) - lo, pdf["c"].to_numpy(dtype=float))
+        offsets = np.arange(-(hi - lo), hi - lo + 1, dtype=float)
+        kernel = np.exp(-0.5 * (offsets / h) ** 2)
+        dens = np.convolve(counts, kernel)[hi - lo: 2 * (hi - lo) + 1] / (n * h * math.sqrt(2 * math.pi))
+        return pd.DataFrame(
+            {
+                "measure": pdf["measure"].iloc[0],
+                "account_id": pdf["account_id"].iloc[0],
+                "rating_group": pdf["rating_group"].iloc[0],
+                "day": np.arange(lo, hi + 1, dtype=np.int32),
+                "density": dens,
+            }
+        )
+
     return hist.join(bw, DENSITY_KEY, "inner").groupBy(*DENSITY_KEY).applyInPandas(_density_of_histogram, DENSITY_SCHEMA)

@@ -3,8 +3,11 @@ lazily built DataFrame.
 
 ``Book`` wires the operators together once, so that each derived table is one
 DataFrame shared by everything downstream of it (Spark then reuses its
-exchanges). Small derived tables that many branches read (the triangle, the
-basis) are persisted so plans stay small; ledger-sized tables are not.
+exchanges). The small cohort-level tables that many branches read (premium
+cells, the triangle, the basis, the cover terms) are checkpointed to the
+cluster's checkpoint folder: that cuts their lineage, so downstream plans stay
+small and a lost executor never recomputes the ledger for them.
+Ledger-sized tables are never materialized this way.
 """
 
 from __future__ import annotations
@@ -18,6 +21,7 @@ from pyspark.sql import functions as F
 from lossdev.config import DEFAULT, GLOBAL_PARAMETERS, BookConfig
 from lossdev.operators import cleaning, marts, reinsurance, reserving, triangle
 from lossdev.operators.reserving import Scenario
+from lossdev.session import ensure_checkpoint_dir
 from lossdev.sources.tables import read_table
 
 COHORT = ["account_id", "rating_group", "accident_year"]
@@ -50,8 +54,9 @@ class Book:
     """Raw tables of one book and everything derived from them."""
 
     def __init__(self, spark: SparkSession, folder: str, config: BookConfig = DEFAULT,
-                 tables: dict[str, DataFrame] | None = None):
+                 tables: dict[str, DataFrame] | None = None, cut_lineage: bool = True):
         self.spark = spark
+        self.cut_lineage = cut_lineage
         self.folder = folder
         self.config = config
         self._given = dict(tables or {})
@@ -89,7 +94,15 @@ class Book:
         return load_globals(self.table("assumptions_global"))
 
     def _keep(self, df: DataFrame) -> DataFrame:
-        return df.persist(StorageLevel.MEMORY_AND_DISK)
+        """Materialize a small derived table and cut its lineage."""
+        if not self.cut_lineage:
+            return df
+        ensure_checkpoint_dir(self.spark)
+        # Cached first, so the checkpoint writes what the count computed.
+        cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+        out = cached.checkpoint(eager=True)
+        cached.unpersist()
+        return out
 
     # ------------------------------------------------------------ cleaning
 
@@ -176,7 +189,8 @@ class Book:
 
     @cached_property
     def claim_counts(self) -> DataFrame:
-        return triangle.mature_claim_counts(self.claim_fact, self.mature, self.by_group)
+        # One clean header per claim_fact row: counting headers avoids the ledger.
+        return triangle.mature_claim_counts(self.clean_claims, self.mature, self.by_group)
 
     @cached_property
     def severity_trend(self) -> DataFrame:

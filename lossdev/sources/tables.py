@@ -24,12 +24,12 @@ def table_path(folder: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Scan one table, projected onto its declared schema when it has one."""
-    df = spark.read.parquet(table_path(folder, name))
+    """Scan one table under its declared schema when it has one (no footer
+    inference, and a missing column fails at once)."""
     schema = schemas.ALL_TABLES.get(name)
     if schema is None:
-        return df
-    return df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+        return spark.read.parquet(table_path(folder, name))
+    return spark.read.schema(schema).parquet(table_path(folder, name))
 
 
 def read_csv_table(spark: SparkSession, path: str, name: str, rename: dict[str, str] | None = None) -> DataFrame:

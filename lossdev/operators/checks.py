@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lossdev.config import DEFAULT, BookConfig
-from lossdev.functions.columns import date_lit, key_of_cell, plain_decimal
+from lossdev.functions.columns import PLAIN_DECIMAL, date_lit, key_of_cell, plain_decimal
 from lossdev.operators.cleaning import DUPLICATE_KEY, reduce_headers
 
 HEADER, TXNS, PREMIUM, RATES = "claims_header", "claims_transactions", "earned_premium", "rate_changes"
@@ -93,7 +93,7 @@ def range_checks(raw_premium: DataFrame, raw_rates: DataFrame, raw_txns: DataFra
 
 def numeric_amount_check(raw_txns: DataFrame) -> DataFrame:
     """Non-NULL amount text that is not a plain signed decimal."""
-    return raw_txns.where(F.col("amount").isNotNull() & plain_decimal("amount").isNull()).select(
+    return raw_txns.where(F.col("amount").isNotNull() & ~F.col("amount").rlike(PLAIN_DECIMAL)).select(
         "transaction_id", "amount"
     )
 

@@ -228,8 +228,8 @@ FROM (
 """
 )
 
-CLEAN_PREMIUM_RATES = """
-WITH prem AS (
+PREMIUM_RATES_CTE = """
+prem AS (
   SELECT * EXCLUDE (rn) FROM (
     SELECT account_id, accident_year, rating_group, earned_premium_000,
            row_number() OVER (PARTITION BY account_id, accident_year, rating_group
@@ -248,7 +248,8 @@ cells AS (
          coalesce(p.rating_group, r.rating_group) AS rating_group, p.earned_premium_000, r.rate_change
   FROM prem p FULL JOIN rate r
     ON p.account_id = r.account_id AND p.accident_year = r.accident_year AND p.rating_group = r.rating_group
-)
+),
+premium_rates AS (
 SELECT account_id, accident_year, rating_group,
        CAST(CASE WHEN earned_premium_000 IS NULL THEN
          (lag(earned_premium_000) OVER w + lead(earned_premium_000) OVER w) / 2
@@ -259,7 +260,14 @@ SELECT account_id, accident_year, rating_group,
        coalesce(rate_change IS NOT NULL AND NOT (rate_change BETWEEN -0.25 AND 0.25), false) AS rate_change_was_corrected
 FROM cells
 WINDOW w AS (PARTITION BY account_id, rating_group ORDER BY accident_year)
-"""
+),
+rate_index AS (
+  SELECT *, product(1.0 + CAST(rate_change AS DOUBLE)) OVER (PARTITION BY account_id, rating_group ORDER BY accident_year
+    ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS cumulative_rate_index
+  FROM premium_rates
+)"""
+
+CLEAN_PREMIUM_RATES = _with(PREMIUM_RATES_CTE) + "SELECT * FROM premium_rates\n"
 
 ASSIGN_HANDLERS = _with(CLEAN_CLAIMS_CTE, HANDLERS_CTE) + "SELECT claim_id, handler_id FROM handlers\n"
 
@@ -406,6 +414,64 @@ WHERE f.handler_id IS NOT NULL GROUP BY ALL ORDER BY claim_count DESC, f.handler
 """
 )
 
+RATE_INDEX = _with(PREMIUM_RATES_CTE) + "SELECT * FROM rate_index\n"
+
+ON_LEVEL_PREMIUM = (
+    _with(PREMIUM_RATES_CTE)
+    + """
+SELECT account_id, rating_group, accident_year,
+       CASE WHEN earned_premium_000 IS NOT NULL THEN latest / cumulative_rate_index END AS olf,
+       CASE WHEN earned_premium_000 IS NOT NULL THEN CAST(earned_premium_000 AS DOUBLE) * 1000 * (latest / cumulative_rate_index)
+       END AS on_level_premium
+FROM (SELECT *, max(CASE WHEN accident_year = 2025 THEN cumulative_rate_index END)
+        OVER (PARTITION BY account_id, rating_group) AS latest FROM rate_index)
+"""
+)
+
+PREMIUM_AND_EXPENSE = (
+    _with(PREMIUM_RATES_CTE)
+    + """
+SELECT p.account_id, p.accident_year, sum(CAST(p.earned_premium_000 AS DOUBLE) * 1000) AS total_earned_premium,
+       sum(CAST(p.earned_premium_000 AS DOUBLE) * 1000 * g.expense_ratio) AS total_expense_booked
+FROM premium_rates p JOIN assumptions_by_group g ON p.rating_group = g.rating_group
+GROUP BY p.account_id, p.accident_year
+"""
+)
+
+_FACT_CTES = (CLEAN_CLAIMS_CTE, PARSED_CTE, FLAGGED_CTE, LATEST_CASE_RESERVE_CTE, HANDLERS_CTE, CLAIM_FACT_CTE)
+
+OPEN_CLAIM_AGING = (
+    _with(*_FACT_CTES)
+    + """
+SELECT account_id, rating_group, open_0_3, open_3_6, open_6_12, open_12_plus,
+       CAST(open_0_3 AS DOUBLE) / nullif(t, 0) AS share_0_3, CAST(open_3_6 AS DOUBLE) / nullif(t, 0) AS share_3_6,
+       CAST(open_6_12 AS DOUBLE) / nullif(t, 0) AS share_6_12, CAST(open_12_plus AS DOUBLE) / nullif(t, 0) AS share_12_plus
+FROM (
+  SELECT account_id, rating_group,
+         count(*) FILTER (WHERE m <= 3) AS open_0_3, count(*) FILTER (WHERE m > 3 AND m <= 6) AS open_3_6,
+         count(*) FILTER (WHERE m > 6 AND m <= 12) AS open_6_12, count(*) FILTER (WHERE m > 12) AS open_12_plus,
+         count(*) AS t
+  FROM (SELECT *, 12 * (2025 - year(report_date)) + (12 - month(report_date)) AS m FROM claim_fact
+        WHERE status = 'Open' AND report_date IS NOT NULL
+          AND rating_group IN (SELECT rating_group FROM assumptions_by_group))
+  GROUP BY account_id, rating_group)
+"""
+)
+
+CLAIM_KPIS = (
+    _with(*_FACT_CTES)
+    + f"""
+SELECT account_id, rating_group, count(*) AS claim_count,
+       sum(CAST(cumulative_paid AS DOUBLE)) / count(*) AS average_severity,
+       count(*) FILTER (WHERE status = 'Closed') AS closed_claim_count,
+       CAST(count(*) FILTER (WHERE status = 'Closed') AS DOUBLE) / count(*) AS closure_rate,
+       avg(CASE WHEN status = 'Closed' THEN datediff('day', report_date, close_date) END) AS avg_time_to_settle_days,
+       avg(CASE WHEN status = 'Open' THEN datediff('day', report_date, {VALUATION}) END) AS avg_open_claim_age_days
+FROM claim_fact WHERE rating_group IN (SELECT rating_group FROM assumptions_by_group)
+GROUP BY account_id, rating_group
+"""
+)
+
 # Query name -> statement.
 BY_QUERY = {
     "check_unique_claims": CHECK_UNIQUE_CLAIMS,
@@ -440,6 +506,11 @@ BY_QUERY = {
     "promoted_run": PROMOTED_RUN,
     "triangle_matrix": TRIANGLE_MATRIX,
     "handler_workload": HANDLER_WORKLOAD,
+    "rate_index": RATE_INDEX,
+    "on_level_premium": ON_LEVEL_PREMIUM,
+    "premium_and_expense": PREMIUM_AND_EXPENSE,
+    "open_claim_aging": OPEN_CLAIM_AGING,
+    "claim_kpis": CLAIM_KPIS,
 }
 
 

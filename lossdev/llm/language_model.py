@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from lossdev.llm.ngram_trie import CODE_BITS, NgramTrie, save
 
-SHARD_TOKENS = 3_000_000
+SHARD_TOKENS = 1_000_000
 BLOCK_TOKENS = 1_000_000
 END, START = np.uint64(1), np.uint64(2)
 CODE = np.uint64((1 << CODE_BITS) - 1)

@@ -119,19 +119,24 @@ def transaction_date_bounds_check(raw_txns: DataFrame, raw_claims: DataFrame, co
 
 def duplicate_transaction_groups(raw_txns: DataFrame) -> DataFrame:
     """Groups of two or more rows with equal claim, date, type and amount text
-    (NULLs equal), with all member ids sorted."""
+    (NULLs equal), with all member ids sorted. Ids are gathered for such groups only."""
     return (
-        raw_txns.groupBy(*DUPLICATE_KEY)
+        duplicate_members(raw_txns)
+        .groupBy(*DUPLICATE_KEY)
         .agg(F.count("*").alias("n"), F.sort_array(F.collect_list("transaction_id")).alias("transaction_ids"))
-        .where(F.col("n") > 1)
     )
 
 
-def duplicate_member_ids(raw_txns: DataFrame) -> DataFrame:
-    """Every transaction id in a duplicate group, without building the id lists."""
+def duplicate_members(raw_txns: DataFrame) -> DataFrame:
+    """Every transaction in a duplicate group."""
     groups = check_unique(raw_txns, DUPLICATE_KEY).select(*[F.col(c).alias(f"g_{c}") for c in DUPLICATE_KEY])
     cond = [F.col(c).eqNullSafe(F.col(f"g_{c}")) for c in DUPLICATE_KEY]
-    return raw_txns.join(groups, cond, "left_semi").select("transaction_id")
+    return raw_txns.join(groups, cond, "left_semi")
+
+
+def duplicate_member_ids(raw_txns: DataFrame) -> DataFrame:
+    """Every transaction id in a duplicate group, without building the id lists."""
+    return duplicate_members(raw_txns).select("transaction_id")
 
 
 def payment_log_outliers(raw_txns: DataFrame, raw_claims: DataFrame, config: BookConfig = DEFAULT) -> DataFrame:

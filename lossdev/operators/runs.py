@@ -61,10 +61,10 @@ def reject_existing(new_runs: DataFrame, registry: DataFrame) -> None:
         raise ValueError(f"run id already exists: {', '.join(r.run_id for r in clash)}")
 
 
-def run_parameters(run_id: str, by_group: DataFrame, globals_used: dict[str, float],
+def run_parameters(run_id: str, by_group: DataFrame, globals_used: dict[str, float | None],
                    estimated: DataFrame | None) -> DataFrame:
     """Long rows of every parameter of a run: per-group, global (with the trend
-    actually used as ``loss_trend``) and the estimated trend per account and group."""
+    actually used as ``loss_trend``, or NULL where estimates took its place) and the estimated trend per account and group."""
     spark = by_group.sparkSession
     per_group = by_group.select(
         F.lit(None).cast("string").alias("account_id"),
@@ -76,7 +76,7 @@ def run_parameters(run_id: str, by_group: DataFrame, globals_used: dict[str, flo
         F.lit(None).cast("string").alias("rating_group"),
         F.inline(
             F.array(
-                *[F.struct(F.lit(p).alias("parameter_name"), F.lit(float(globals_used[p])).alias("value")) for p in GLOBAL_PARAMETERS]
+                *[F.struct(F.lit(p).alias("parameter_name"), F.lit(globals_used[p]).cast("double").alias("value")) for p in GLOBAL_PARAMETERS]
             )
         ),
     )

@@ -26,16 +26,12 @@ from lossdev.sources.tables import read_table
 
 COHORT = ["account_id", "rating_group", "accident_year"]
 SEGMENT = ["account_id", "rating_group"]
-# Seed tables are parameters; this bounds what is ever read into the driver.
-MAX_SEED_ROWS = 1000
 
 
 def load_globals(assumptions_global: DataFrame) -> dict[str, float]:
     """The global parameters by name. Fails when one of the eight is absent."""
-    rows = assumptions_global.select("parameter", "value").limit(MAX_SEED_ROWS + 1).collect()
-    if len(rows) > MAX_SEED_ROWS:
-        raise ValueError("assumptions_global is not a parameter table: too many rows")
-    values = {r.parameter: r.value for r in rows}
+    wanted = assumptions_global.where(F.col("parameter").isin(*GLOBAL_PARAMETERS))
+    values = {r.parameter: r.value for r in wanted.groupBy("parameter").agg(F.max("value").alias("value")).collect()}
     missing = [p for p in GLOBAL_PARAMETERS if p not in values or values[p] is None]
     if missing:
         raise ValueError(f"missing global assumptions: {', '.join(missing)}")

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -487,12 +488,14 @@ def run_parameters(spark: SparkSession, folder: str, run_id: str = "run_paramete
 
 def reserving_run(spark: SparkSession, folder: str, source: str = "assumed", trend_override: float | None = None,
                   label: str | None = None, when: dt.datetime | None = None, history: str | None = None) -> DataFrame:
-    """Make one reserving run per trend source and append its results, cover
+    """Make one reserving run per trend source and store its results, cover
     valuation, parameters and, last, its unpromoted registry row.
 
-    A run id already in the registry is rejected before anything is written.
-    Results and valuations are checkpointed once per run, so the appended
-    tables and the returned rows are the same computation.
+    Everything that can fail on the input is checked before the first write: a
+    run id already in the registry, and severity trends that cannot be
+    estimated. Stored rows carry the attempt that wrote them, and the registry
+    row names the attempt that was completed, so rows of a stopped call are
+    never read (see ``read_history``) and the call can simply be made again.
     """
     from lossdev.session import ensure_checkpoint_dir
 
@@ -502,33 +505,45 @@ def reserving_run(spark: SparkSession, folder: str, source: str = "assumed", tre
     runs.reject_existing(new, registry(spark, folder, hist))
     ensure_checkpoint_dir(spark)
     b = Book(spark, folder)
-    out = None
-    for row in new.collect():
-        run_id = row.run_id
+    rows = new.collect()
+    if any(row.trend_source == "Estimated" for row in rows):
+        missing = b.severity_trend.where(F.col("trend").isNull())
+        if count := missing.count():
+            names = ", ".join(f"{r.account_id}/{r.rating_group}" for r in missing.limit(5).collect())
+            raise ValueError(f"severity trend cannot be estimated for {count} segments, such as {names}")
+    attempt, out = str(uuid.uuid4()), None
+    for row in rows:
+        used: dict[str, float | None] = dict(b.globals)
         if row.trend_source == "Estimated":
-            trends = b.severity_trend
-            missing = trends.where(F.col("trend").isNull()).limit(5).collect()
-            if missing:
-                names = ", ".join(f"{r.account_id}/{r.rating_group}" for r in missing)
-                raise ValueError(f"severity trend cannot be estimated for {names}")
-            trend_value, results, valuation = None, b.results(trends), b.cover_valuation(trends)
+            used["loss_trend"] = None
+            results, valuation = b.results(b.severity_trend), b.cover_valuation(b.severity_trend)
         else:
-            trend_value = trend_override if trend_override is not None else b.globals["loss_trend"]
             lt = None if trend_override is None else float(trend_override)
+            used["loss_trend"] = b.globals["loss_trend"] if lt is None else lt
             results, valuation = b.results(loss_trend=lt), b.cover_valuation(loss_trend=lt)
-        tagged = results.select(F.lit(run_id).alias("run_id"), *RESULT_COLUMNS).checkpoint()
-        append_table(tagged, hist, "fct_reserve_results", ["run_id"])
-        append_table(valuation.select(F.lit(run_id).alias("run_id"), "*"), hist, "fct_reinsurance_valuation", ["run_id"])
-        used = dict(b.globals)
-        if trend_value is not None:
-            used["loss_trend"] = float(trend_value)
-        params = runs.run_parameters(run_id, b.by_group, used, b.severity_trend)
-        append_table(params, hist, "fct_reserving_run_parameters", ["run_id"])
-        append_table(new.where(F.col("run_id") == run_id), hist, "dim_reserving_run")
+        tagged = results.select(F.lit(row.run_id).alias("run_id"), *RESULT_COLUMNS).checkpoint()
+        params = runs.run_parameters(row.run_id, b.by_group, used, b.severity_trend)
+        stored = {
+            "fct_reserve_results": tagged,
+            "fct_reinsurance_valuation": valuation.select(F.lit(row.run_id).alias("run_id"), "*"),
+            "fct_reserving_run_parameters": params,
+            "dim_reserving_run": new.where(F.col("run_id") == row.run_id),
+        }
+        for name, df in stored.items():
+            append_table(df.withColumn("attempt", F.lit(attempt)), hist, name)
         out = tagged if out is None else out.unionByName(tagged)
     return out
 
 
+def read_history(spark: SparkSession, history: str | None, name: str) -> DataFrame | None:
+    """Rows of stored table ``name`` that belong to completed runs, or None when there are none yet."""
+    hist = _history(spark, history)
+    rows, done = read_written(spark, hist, name), read_written(spark, hist, "dim_reserving_run")
+    if rows is None or done is None:
+        return None
+    return rows.join(done.select("run_id", "attempt"), ["run_id", "attempt"], "left_semi").drop("attempt")
+
+
 def promote_run(spark: SparkSession, folder: str, run_id: str | None = None, history: str | None = None,
                 when: dt.datetime | None = None) -> DataFrame:
     """Make ``run_id`` the promoted run by appending to the promotion log; returns

@@ -8,12 +8,14 @@ from pyspark.sql import SparkSession
 
 # Settings every session of this library relies on: UTC dates and adaptive
 # execution, which re-plans joins from runtime sizes and splits skewed
-# partitions (one account or claim may hold a large share of the rows).
+# partitions (one account or claim may hold a large share of the rows), even
+# where an aggregate by the same key follows and then needs a small shuffle.
 RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.ansi.enabled": "true",
 }
 
@@ -41,18 +43,16 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "lossd
 
 def warehouse_dir(spark: SparkSession) -> str:
     """The shared folder tables are written to: the session's warehouse setting."""
-    path = spark.conf.get("spark.sql.warehouse.dir")
-    if path.startswith("file:"):
-        path = path[len("file:"):]
-    return path
+    return spark.conf.get("spark.sql.warehouse.dir")
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Make sure ``DataFrame.checkpoint`` has a reliable folder.
 
     The cluster names its shared folder in ``spark.checkpoint.dir``; that is
-    used when set. Only where nothing is set (a local session) is a folder
-    under the warehouse used.
+    used when set. A local session without it uses a folder under its
+    warehouse; on a cluster that folder may exist on one machine only, so the
+    setting is required there.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -60,6 +60,8 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
+        if not sc.master.startswith("local["):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         configured = os.path.join(warehouse_dir(spark), "_checkpoints")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir()

@@ -9,27 +9,30 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
 from lossdev.sources import schemas
 
 
-def table_path(folder: str, name: str) -> str:
-    """Where table ``name`` lives in ``folder``: ``name.parquet`` if present, else ``name``."""
-    single = os.path.join(folder, f"{name}.parquet")
-    if os.path.exists(single) or "://" in folder:
-        return single
-    return os.path.join(folder, name)
+def scan_if_present(reader: DataFrameReader, path: str) -> DataFrame | None:
+    """The Parquet table at ``path``, or None where nothing is stored there. Spark itself looks, so any file system works."""
+    try:
+        return reader.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Scan one table under its declared schema when it has one (no footer
+    """Scan ``name.parquet`` in ``folder``, or else ``name``, under its declared schema when it has one (no footer
     inference, and a missing column fails at once)."""
     schema = schemas.ALL_TABLES.get(name)
-    if schema is None:
-        return spark.read.parquet(table_path(folder, name))
-    return spark.read.schema(schema).parquet(table_path(folder, name))
+    reader = spark.read if schema is None else spark.read.schema(schema)
+    found = scan_if_present(reader, os.path.join(folder, f"{name}.parquet"))
+    return found if found is not None else reader.parquet(os.path.join(folder, name))
 
 
 def read_csv_table(spark: SparkSession, path: str, name: str, rename: dict[str, str] | None = None) -> DataFrame:
@@ -74,7 +77,4 @@ def append_table(df: DataFrame, folder: str, name: str, partition_by: list[str]
 
 def read_written(spark: SparkSession, folder: str, name: str) -> DataFrame | None:
     """Read a table this library wrote, or None when it was never written."""
-    path = os.path.join(folder, name)
-    if "://" not in folder and not os.path.exists(path):
-        return None
-    return spark.read.parquet(path)
+    return scan_if_present(spark.read, os.path.join(folder, name))

@@ -1,6 +1,4 @@
-"""Known answers for the actuarial operators on small triangles built here."""
-
-import math
+"""The actuarial operators on small cases worked out by hand, with round numbers chosen so that each step can be followed."""
 
 import pytest
 from pyspark.sql import functions as F
@@ -8,212 +6,120 @@ from pyspark.sql import functions as F
 from lossdev.operators import reinsurance, reserving, triangle
 from lossdev.operators.reserving import Scenario
 
-TRI = "account_id string, rating_group string, accident_year int, dev_age_months int, cumulative_paid double"
-
-
-def one(df, col):
-    return df.collect()[0][col]
+SEGMENT = "account_id string, rating_group string"
+PAID = f"{SEGMENT}, accident_year int, dev_age_months int, cumulative_paid double"
 
 
-def test_development_and_cumulative_factors(spark):
-    paid = [960.7, 1755.3, 2087.5, 2271.0, 2344.6, 2432.5]
-    tri = spark.createDataFrame([("X", "A", 2020, 12 * (i + 1), v) for i, v in enumerate(paid)], TRI)
-    ldfs = {r.age_from: r.ldf for r in triangle.development_factors(tri).collect()}
-    for age, want in zip([12, 24, 36, 48, 60], [1.827, 1.189, 1.088, 1.032, 1.037]):
-        assert ldfs[age] == pytest.approx(want, abs=1e-3)
-    cdfs = {r.dev_age_months: r.cdf for r in triangle.cumulative_factors(triangle.development_factors(tri)).collect()}
-    assert cdfs[72] == 1.0
-    assert cdfs[12] == pytest.approx(2432.5 / 960.7, rel=1e-9)
-    assert cdfs[12] == pytest.approx(2.53, abs=0.01)
+def paid(spark, years):
+    """A triangle from {year: paid at 12, 24, ... months}."""
+    return spark.createDataFrame([("K", "B", y, 12 * i, float(v)) for y, row in years.items() for i, v in enumerate(row, 1)], PAID)
 
 
-def test_factor_is_ratio_of_sums_not_mean_of_ratios(spark):
-    tri = spark.createDataFrame(
-        [("X", "A", 2019, 12, 100.0), ("X", "A", 2019, 24, 150.0), ("X", "A", 2020, 12, 200.0), ("X", "A", 2020, 24, 400.0)],
-        TRI,
-    )
-    assert one(triangle.development_factors(tri), "ldf") == pytest.approx(550 / 300)
+def test_factors_weigh_years_by_volume_and_chain_to_the_last_age(spark):
+    tri = paid(spark, {2020: [80, 120, 150, 165, 165, 198], 2024: [20, 80]})
+    links = triangle.development_factors(tri)
+    assert {r.age_from: r.ldf for r in links.collect()} == pytest.approx({12: 200 / 100, 24: 1.25, 36: 1.1, 48: 1.0, 60: 1.2})
+    chained = {r.dev_age_months: r.cdf for r in triangle.cumulative_factors(links).collect()}
+    assert chained == pytest.approx({12: 3.3, 24: 1.65, 36: 1.32, 48: 1.2, 60: 1.2, 72: 1.0})
 
 
-def test_missing_later_link_fails(spark):
-    tri = spark.createDataFrame(
-        [("X", "A", 2024, 12, 100.0), ("X", "A", 2024, 24, 150.0), ("X", "A", 2025, 12, 90.0)], TRI
-    )
+def test_a_gap_in_the_chain_stops_the_job(spark):
     with pytest.raises(Exception, match="missing development factor"):
-        triangle.cumulative_factors(triangle.development_factors(tri)).collect()
+        triangle.cumulative_factors(triangle.development_factors(paid(spark, {2023: [7, 8, 9]}))).collect()
 
 
-def test_latest_diagonal(spark):
-    tri = spark.createDataFrame(
-        [("X", "A", 2024, 12, 100.0), ("X", "A", 2024, 24, 180.0), ("X", "A", 2025, 12, 90.0)], TRI
-    )
-    d = {r.accident_year: (r.latest_dev_age_months, r.paid_to_date) for r in triangle.latest_diagonal(tri).collect()}
-    assert d == {2024: (24, 180.0), 2025: (12, 90.0)}
+def test_chain_ladder_multiplies_the_latest_diagonal(spark):
+    diagonal = triangle.latest_diagonal(paid(spark, {2021: [10, 30, 50], 2022: [40]}))
+    assert {(r.accident_year, r.latest_dev_age_months, r.paid_to_date) for r in diagonal.collect()} == {(2021, 36, 50.0), (2022, 12, 40.0)}
+    factors = spark.createDataFrame([("K", "B", 12, 3.0), ("K", "B", 36, 1.5)], f"{SEGMENT}, dev_age_months int, cdf double")
+    assert {r.accident_year: r.cl_ultimate for r in reserving.chain_ladder(diagonal, factors).collect()} == {2021: 75.0, 2022: 120.0}
+    with pytest.raises(Exception, match="no cumulative factor"):
+        reserving.chain_ladder(diagonal, factors.where("dev_age_months = 12")).collect()
 
 
-def _severity_inputs(spark, years):
-    rows = []
-    for i, y in enumerate(years):
-        at24 = 1000.0 * 1.1**i
-        rows.append(("X", "A", y, 24, at24))
-        if y != 2022:
-            rows.append(("X", "A", y, 36, at24 * 1.2))
-    tri = spark.createDataFrame(rows, TRI)
-    counts = spark.createDataFrame([("X", "A", y, 10) for y in years], "account_id string, rating_group string, accident_year int, n bigint")
-    return tri, counts
-
-
-def test_common_maturity_and_known_trend(spark):
-    tri, counts = _severity_inputs(spark, [2020, 2021, 2022])
+@pytest.mark.parametrize(("years", "points", "trend"), [((2021, 2022, 2023), 3, 0.25), ((2021,), 1, None)])
+def test_severity_trend_at_the_common_age(spark, years, points, trend):
+    """Mean claims of 200, 250 and 312.50 at 24 months; the older years are also known at 36."""
+    rows = {2021: [300, 800, 900], 2022: [200, 500, 700], 2023: [900, 2500]}
+    claims = {2021: 4, 2022: 2, 2023: 8}
+    tri = paid(spark, {y: rows[y] if len(years) > 1 else rows[y][:2] for y in years})
+    counts = spark.createDataFrame([("K", "B", y, claims[y]) for y in years], f"{SEGMENT}, accident_year int, n bigint")
     mature = triangle.mature_years(tri, 3)
     common = triangle.common_maturity(tri, mature)
-    assert one(common, "common_age") == 24
-    trend = triangle.severity_trend(tri, tri, mature, common, counts)
-    r = trend.collect()[0]
-    assert r.n_points == 3
-    assert r.trend == pytest.approx(0.10, abs=1e-9)
+    assert common.first().common_age == 24
+    found = triangle.severity_trend(tri, tri, mature, common, counts).first()
+    assert found.n_points == points
+    assert found.trend == (None if trend is None else pytest.approx(trend))
 
 
-def test_trend_needs_two_points(spark):
-    tri, counts = _severity_inputs(spark, [2020])
-    mature = triangle.mature_years(tri, 3)
-    common = triangle.common_maturity(tri, mature)
-    r = triangle.severity_trend(tri, tri, mature, common, counts).collect()[0]
-    assert r.trend is None and r.n_points == 1
-
-
-def test_method_formulas(spark):
-    df = spark.range(1)
-    r = df.select(
-        (F.lit(1000.0) * F.lit(2.5)).alias("cl"),
-        reserving.expected_claims(F.lit(1e6), F.lit(0.65), F.lit(1.1)).alias("ec"),
-        reserving.bornhuetter_ferguson(F.lit(1000.0), F.lit(5000.0), F.lit(2.0)).alias("bf"),
-        reserving.bornhuetter_ferguson(F.lit(1000.0), F.lit(5000.0), F.lit(1.0)).alias("bf_at_1"),
-        reserving.blend(F.lit(0.5), F.lit(0.8), F.lit(0.6)).alias("elr"),
-        reserving.blend(F.lit(1.0), F.lit(0.8), F.lit(0.6)).alias("elr_full"),
-        reserving.blend(F.lit(0.0), F.lit(0.8), F.lit(0.6)).alias("elr_none"),
-    ).collect()[0]
-    assert r.cl == 2500
-    assert r.ec == pytest.approx(650000 / 1.1)
-    assert r.bf == 3500
-    assert r.bf_at_1 == 1000
-    assert (r.elr, r.elr_full, r.elr_none) == (pytest.approx(0.7), pytest.approx(0.8), pytest.approx(0.6))
-
-
-def test_credibility_cap(spark):
-    seg = spark.createDataFrame([("X", "A"), ("X", "B"), ("X", "C"), ("X", "D")], "account_id string, rating_group string")
-    counts = spark.createDataFrame(
-        [("X", "A", 2020, 1082), ("X", "B", 2020, 5000), ("X", "C", 2020, 270)],
-        "account_id string, rating_group string, accident_year int, n bigint",
-    )
-    z = {r.rating_group: r.z for r in reserving.credibility_weight(seg, counts, 1082.0).collect()}
-    assert z["A"] == 1.0 and z["B"] == 1.0 and z["D"] == 0.0
-    assert z["C"] == pytest.approx(math.sqrt(270 / 1082))
+def test_credibility_is_the_root_of_the_share_of_claims(spark):
+    segments = spark.createDataFrame([("K", g) for g in "ABC"], SEGMENT)
+    counts = spark.createDataFrame([("K", "A", 2021, 60), ("K", "A", 2022, 40), ("K", "B", 2021, 900)], f"{SEGMENT}, accident_year int, n bigint")
+    assert {r.rating_group: r.z for r in reserving.credibility_weight(segments, counts, 400.0).collect()} == {"A": 0.5, "B": 1.0, "C": 0.0}
 
 
-def test_on_level_and_trend_factor(spark):
-    idx = spark.createDataFrame(
-        [("X", "A", 2020, 1.0, 1.0), ("X", "A", 2023, 1.0, 1.15), ("X", "A", 2025, 1.0, 1.30)],
-        "account_id string, rating_group string, accident_year int, earned_premium_000 double, cumulative_rate_index double",
+def test_premium_and_losses_are_brought_to_the_last_year(spark):
+    index = spark.createDataFrame(
+        [("K", "B", 2023, 10.0, 1.2), ("K", "B", 2024, 10.0, 1.5), ("K", "B", 2025, 10.0, 1.8)],
+        f"{SEGMENT}, accident_year int, earned_premium_000 double, cumulative_rate_index double",
     )
-    olf = {r.accident_year: r.olf for r in reserving.on_level_premium(idx).collect()}
-    assert olf[2020] == pytest.approx(1.30) and olf[2023] == pytest.approx(1.30 / 1.15) and olf[2025] == 1.0
-    tf = {r.accident_year: r.tf for r in reserving.trend_factors(idx, 0.055).collect()}
-    assert tf[2020] == pytest.approx(1.055**5) and tf[2025] == 1.0
+    assert {r.accident_year: r.olf for r in reserving.on_level_premium(index).collect()} == pytest.approx({2023: 1.5, 2024: 1.2, 2025: 1.0})
+    assert {r.accident_year: r.tf for r in reserving.trend_factors(index, 0.1).collect()} == pytest.approx({2023: 1.21, 2024: 1.1, 2025: 1.0})
 
 
 BASIS = (
-    "account_id string, rating_group string, accident_year int, paid_to_date double, latest_dev_age_months int, "
-    "cdf double, on_level_premium double, tf double, z double, is_mature boolean, n_mature_years int, "
-    "plan_loss_ratio double, ext_tail_factor double"
+    f"{SEGMENT}, accident_year int, paid_to_date double, latest_dev_age_months int, cdf double, on_level_premium double, "
+    "tf double, z double, is_mature boolean, n_mature_years int, plan_loss_ratio double, ext_tail_factor double"
 )
 
 
-def _toy_basis(spark, tail=1.3):
+def basis(spark, tail=1.25):
     return spark.createDataFrame(
-        [
-            ("X", "A", 2024, 1000.0, 24, 1.5, 3000.0, 1.055, 0.6, True, 1, 0.65, tail),
-            ("X", "A", 2025, 500.0, 12, 2.5, 3200.0, 1.0, 0.6, False, 1, 0.65, tail),
-        ],
-        BASIS,
+        [("K", "B", 2024, 900.0, 24, 1.2, 1485.0, 1.1, 0.5, True, 1, 0.6, tail), ("K", "B", 2025, 400.0, 12, 2.0, 1600.0, 1.0, 0.5, False, 1, 0.6, tail)], BASIS
     )
 
 
-def test_toy_context_projection(spark):
-    base = Scenario("Base", False, 0.0, 0.0)
-    p = {r.accident_year: r for r in reserving.project(_toy_basis(spark), [base]).collect()}
-    assert p[2024].ei == pytest.approx(0.5275)
-    assert p[2024].elr == pytest.approx(0.5765)
-    assert (p[2024].cl, p[2025].cl) == (pytest.approx(1500), pytest.approx(1250))
-    assert p[2024].ec == pytest.approx(1639.336, abs=1e-3)
-    assert p[2025].ec == pytest.approx(1844.8, abs=1e-3)
-    assert p[2024].bf == pytest.approx(1546.445, abs=1e-3)
-    assert p[2025].bf == pytest.approx(1606.88, abs=1e-3)
-
-
-def test_stress_never_lowers_and_noop_reproduces_base(spark):
-    b = _toy_basis(spark)
-    scen = [Scenario("Base", False, 0.0, 0.0), Scenario("Stress", True, 0.04, 3.0), Scenario("Noop", True, 0.0, 3.0)]
-    u = {(r.scenario, r.accident_year, r.method): r.ultimate for r in reserving.scenario_ultimates(b, scen).collect()}
-    for (s, y, m), v in u.items():
-        if s == "Stress":
-            assert v >= u[("Base", y, m)] - 1e-9
-    b1 = _toy_basis(spark, tail=1.0)
-    u1 = {(r.scenario, r.accident_year, r.method): r.ultimate for r in reserving.scenario_ultimates(b1, scen).collect()}
-    for (s, y, m), v in u1.items():
-        if s == "Noop":
-            assert v == pytest.approx(u1[("Base", y, m)])
-
-
-def test_payment_lag(spark):
-    r = spark.range(1).select(
-        reserving.payment_lag_years(F.lit(72), F.lit(3.0)).alias("at72"),
-        reserving.payment_lag_years(F.lit(12), F.lit(3.0)).alias("at12"),
-    ).collect()[0]
-    assert r.at72 == 3.0 and r.at12 == 8.0
-
-
-COVER = "account_id string, booked_method string, booked_reserve double, attachment double, exhaustion double, adc_limit double, premium double"
-TERMS = "account_id string, booked_method string, terms array<struct<lag:double,u:double>>"
-
-
-def _cover(spark, booked=10e6):
-    g = {"adc_attachment_pct": 1.05, "adc_exhaustion_pct": 1.30, "adc_rate_on_line": 0.12}
-    res = spark.createDataFrame(
-        [("X", "BornhuetterFerguson", "Base", booked)], "account_id string, method string, scenario string, reserve double"
-    )
-    return reinsurance.cover_terms(res, g)
-
-
-def test_cover_terms_and_recovery(spark):
-    c = _cover(spark).collect()[0]
-    assert (c.attachment, c.exhaustion, c.adc_limit) == (pytest.approx(10.5e6), pytest.approx(13e6), pytest.approx(2.5e6))
-    assert c.premium == pytest.approx(0.3e6)
-    r = spark.range(1).select(
-        *[
-            reinsurance.recovery(F.lit(x), F.lit(10.5e6), F.lit(2.5e6)).alias(f"r{i}")
-            for i, x in enumerate([10.5e6, 11.75e6, 20e6])
-        ]
-    ).collect()[0]
-    assert (r.r0, r.r1, r.r2) == (0.0, pytest.approx(1.25e6), pytest.approx(2.5e6))
-
-
-def test_breakeven_closed_form_exhausted_and_unreachable(spark):
-    cover = _cover(spark)
-    t = spark.createDataFrame([("X", "BornhuetterFerguson", [(2.0, 10e6)])], TERMS)
-    be = one(reinsurance.breakeven_shock(t, cover), "breakeven_shock")
-    assert be == pytest.approx(math.sqrt(1.3) - 1, abs=1e-5)
-    exhausted = spark.createDataFrame([("X", "BornhuetterFerguson", [(0.0, 20e6)])], TERMS)
-    assert one(reinsurance.breakeven_shock(exhausted, cover), "breakeven_shock") == 0.0
-    flat = spark.createDataFrame([("X", "BornhuetterFerguson", [(0.0, 10e6)])], TERMS)
-    with pytest.raises(Exception, match="breakeven shock above"):
-        reinsurance.breakeven_shock(flat, cover).collect()
+def test_three_methods_by_hand(spark):
+    """2024 develops to 1,080 and, trended, is 80 % of its premium; half of that and half of the plan's 60 % make 70 %."""
+    found = {r.accident_year: r for r in reserving.project(basis(spark), [Scenario("Base", False, 0.0, 0.0)]).collect()}
+    assert (found[2024].ei, found[2024].elr) == (pytest.approx(0.8), pytest.approx(0.7))
+    assert [found[2024][m] for m in ("cl", "ec", "bf")] == pytest.approx([1080, 945, 1057.5])
+    assert [found[2025][m] for m in ("cl", "ec", "bf")] == pytest.approx([800, 1120, 960])
+
+
+def test_stress_adds_and_an_empty_stress_changes_nothing(spark):
+    scenarios = [Scenario("Base", False, 0.0, 0.0), Scenario("Shock", False, 0.1, 1.0), Scenario("Nothing", True, 0.0, 2.0)]
+    rows = reserving.scenario_ultimates(basis(spark, tail=1.0), scenarios).collect()
+    value = {(r.scenario, r.accident_year, r.method): r.ultimate for r in rows}
+    for (scenario, year, method), v in value.items():
+        base = value["Base", year, method]
+        assert v == pytest.approx(base) if scenario != "Shock" else v > base
+
+
+def test_grid_rejects_shocks_that_would_share_a_name():
+    with pytest.raises(ValueError, match="two decimals"):
+        reserving.what_if_scenarios({"ext_tail_lag_years": 2.0}, [0.001, 0.002])
 
 
-def test_breakeven_recovery_reaches_limit(spark):
-    cover = _cover(spark)
-    t = spark.createDataFrame([("X", "BornhuetterFerguson", [(2.0, 6e6), (4.0, 4e6)])], TERMS)
-    be = reinsurance.breakeven_shock(t, cover)
-    v = reinsurance.cover_valuation(t, cover, be, 0.04).where("scenario = 'Breakeven'").collect()[0]
-    assert v.recovery == pytest.approx(v.adc_limit, rel=1e-6)
-    assert 0 <= v.recovery <= v.adc_limit
+def cover(spark):
+    terms = {"adc_attachment_pct": 1.1, "adc_exhaustion_pct": 1.5, "adc_rate_on_line": 0.1}
+    booked = spark.createDataFrame([("K", "BornhuetterFerguson", "Base", 200.0)], "account_id string, method string, scenario string, reserve double")
+    return reinsurance.cover_terms(booked, terms)
+
+
+def test_cover_pays_between_attachment_and_exhaustion(spark):
+    c = cover(spark).first()
+    assert [c.attachment, c.exhaustion, c.adc_limit, c.premium] == pytest.approx([220, 300, 80, 8])
+    pay = lambda reserve: reinsurance.recovery(F.lit(reserve), F.lit(220.0), F.lit(80.0))
+    assert list(spark.range(1).select(pay(210.0), pay(250.0), pay(400.0)).first()) == pytest.approx([0, 30, 80])
+
+
+def test_breakeven_is_the_shock_that_exhausts_the_cover(spark):
+    unpaid = lambda lag, amount: spark.createDataFrame([("K", "BornhuetterFerguson", [(lag, amount)])], "account_id string, booked_method string, terms array<struct<lag:double,u:double>>")
+    found = reinsurance.breakeven_shock(unpaid(1.0, 200.0), cover(spark))
+    assert found.first().breakeven_shock == pytest.approx(0.5, abs=1e-5)
+    value = reinsurance.cover_valuation(unpaid(1.0, 200.0), cover(spark), found, 0.2).collect()
+    assert {r.scenario: r.recovery for r in value} == pytest.approx({"Assumed stress": 20, "Breakeven": 80}, rel=1e-4)
+    assert reinsurance.breakeven_shock(unpaid(0.0, 310.0), cover(spark)).first().breakeven_shock == 0.0
+    with pytest.raises(Exception, match="breakeven shock above"):
+        reinsurance.breakeven_shock(unpaid(0.0, 200.0), cover(spark)).collect()

@@ -76,7 +76,7 @@ def test_header_reduction_and_median_imputation(spark):
 
 def test_premium_interpolation_and_rate_correction(spark):
     prem = spark.createDataFrame(
-        [("A1", 2022, "B", Decimal("3538.2"), TS, "p"), ("A1", 2023, "B", None, TS, "p"), ("A1", 2024, "B", Decimal("4615.5"), TS, "p"),
+        [("A1", 2022, "B", Decimal("1200.4"), TS, "p"), ("A1", 2023, "B", None, TS, "p"), ("A1", 2024, "B", Decimal("1500.8"), TS, "p"),
          ("A1", 2025, "B", None, TS, "p")],
         schemas.EARNED_PREMIUM,
     )
@@ -85,7 +85,7 @@ def test_premium_interpolation_and_rate_correction(spark):
         schemas.RATE_CHANGES,
     )
     r = {x.accident_year: x for x in cleaning.clean_premium_rates(prem, rates).collect()}
-    assert r[2023].earned_premium_000 == Decimal("4076.8500") and r[2023].earned_premium_was_missing
+    assert r[2023].earned_premium_000 == Decimal("1350.6000") and r[2023].earned_premium_was_missing
     assert r[2025].earned_premium_000 is None and r[2025].earned_premium_was_missing
     assert r[2022].rate_change == Decimal("0.02") and r[2022].rate_change_was_corrected
     assert r[2023].rate_change == Decimal("0.25") and not r[2023].rate_change_was_corrected

@@ -29,13 +29,17 @@ from pyspark.sql import functions as F
 
 from lossdev.llm.ngram_trie import CODE_BITS, NgramTrie, save
 
-SHARD_TOKENS = 1_000_000
+SHARD_TOKENS = 1_500_000
 BLOCK_TOKENS = 1_000_000
 END, START = np.uint64(1), np.uint64(2)
 CODE = np.uint64((1 << CODE_BITS) - 1)
 PACKED = "shard int, block long, words binary, runs binary, code_low binary, code_high binary, docs binary, held binary, ids binary, tokens binary"
 
 
+#: How a shard states a document's known tokens, base score and (from eight-bit codes) score.
+SUMS = ("<u4", "<f8", "<f4")
+
+
 class WordHashes(dict):
     """A 64-bit hash of each word, computed once while it stays in the bounded table."""
 
@@ -163,8 +167,8 @@ def shard_scorer(total: int, distinct: int, documents: int, strength: float, com
         for docs, size in zip(rows["docs"], sizes, strict=True):
             doc, part = np.frombuffer(docs, np.uint16), back[start : start + size]
             n = int(doc.max()) + 1
-            sums = [np.bincount(doc, x, n) for x in ((count > 0)[part], base[part], score[start : start + size])]
-            out.append(np.concatenate(sums).tobytes())
+            sums = (count > 0)[part], base[part], score[start : start + size]
+            out.append(b"".join(np.bincount(doc, x, n).astype(kind).tobytes() for x, kind in zip(sums, SUMS, strict=True)))
             start += size
         return pd.DataFrame({"block": rows["block"], "sums": out, "held": rows["held"], "ids": rows["ids"], "tokens": rows["tokens"]})
 
@@ -179,8 +183,11 @@ def gather(rows: pd.DataFrame) -> pd.DataFrame:
     ids[np.frombuffer(own["ids"][8 * len(tokens) :], bool)] = pd.NA
     sums = np.zeros((3, len(tokens)))
     for part in rows.sort_values("sums")["sums"]:  # in a fixed order, so that rounding never differs
-        part = np.frombuffer(part).reshape(3, -1)
-        sums[:, : part.shape[1]] += part
+        n, at = len(part) // sum(np.dtype(kind).itemsize for kind in SUMS), 0
+        for total, kind in zip(sums, SUMS, strict=True):
+            values = np.frombuffer(part, kind, n, at)
+            total[:n] += values
+            at += values.nbytes
     held = np.unpackbits(np.frombuffer(own["held"], np.uint8))[: len(tokens)].astype(bool)
     return pd.DataFrame({"id": ids, "held_out": held, "n_tokens": tokens, "n_known": sums[0].astype(np.int64), "base_score": sums[1], "score": sums[2]})
 

@@ -106,13 +106,13 @@ def least_matches(threshold: float, miss: float) -> list[int]:
 
 def group_links(percent: int, miss: float):
     """A spanning forest of the links between a group's components: (a, b)."""
+    fewest = least_matches(percent / 100, miss)
 
     def run(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.drop_duplicates("node").sort_values("node")
         node, own = rows["node"].to_numpy(), pd.factorize(rows["component"])[0]
         signatures = np.stack([np.frombuffer(x, np.uint32) for x in rows["signature"]])
-        texts, hashes, sets = rows["text"].to_list(), WordHashes(), {}
-        fewest, links = least_matches(percent / 100, miss), []
+        texts, hashes, sets, links = rows["text"].to_list(), WordHashes(), {}, []
 
         def full(i: int) -> np.ndarray:
             if i not in sets:

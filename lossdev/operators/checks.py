@@ -289,7 +289,7 @@ def run_check_suite(raw_claims: DataFrame, raw_txns: DataFrame, raw_premium: Dat
     checks = check_rows(raw_claims, raw_txns, raw_premium, raw_rates, config)
     keys = flagged_keys(checks)
     counts = keys.groupBy("check").agg(F.count("*").alias("rows"))
-    groups = duplicate_transaction_groups(raw_txns).agg(F.count("*").alias("groups")).select(
+    groups = check_unique(raw_txns, DUPLICATE_KEY).agg(F.count("*").alias("groups")).select(
         F.lit("no_duplicate_transactions").alias("check"), "groups"
     )
     names = F.inline(

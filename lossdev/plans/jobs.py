@@ -149,6 +149,11 @@ def as_of_snapshot(spark: SparkSession, folder: str, as_of: dt.date = dt.date(20
     return as_of_snapshot_tables(spark, folder, as_of)[0]
 
 
+def as_of_transactions(spark: SparkSession, folder: str, as_of: dt.date = dt.date(2024, 12, 31)) -> DataFrame:
+    """The transactions that belong to ``as_of_snapshot``: those dated on or before its date."""
+    return as_of_snapshot_tables(spark, folder, as_of)[1]
+
+
 def as_of_snapshot_tables(spark: SparkSession, folder: str, as_of: dt.date = dt.date(2024, 12, 31)):
     """The snapshot's claims and its transactions dated on or before ``as_of``."""
     b = Book(spark, folder)

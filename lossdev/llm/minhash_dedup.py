@@ -34,6 +34,7 @@ SHINGLE = 5
 BANDS, ROWS, BATCH = 32, 5, 32
 BLOCK_ROWS = 2_000
 PIVOTS = 64
+PARTS = 64
 
 
 class WordHashes(dict):
@@ -158,19 +159,23 @@ def link_documents(docs: DataFrame, percent: int = 75, miss: float = 1e-4, key:
     texts = source.join(wanted, same).select("node", "signature", source["text"])
 
     fields = "a long, b long"
-    sizes = members.groupBy("leader").agg(F.count("*").alias("n")).withColumn("blocks", F.ceil(F.col("n") / BLOCK_ROWS).cast("int"))
-    placed = members.join(sizes, "leader").withColumn("own", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
+    # What concerns large groups meets their members part by part, so that no task joins a whole group.
+    parts = F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1))).alias("part")
+    dealt = members.withColumn("part", F.pmod(F.xxhash64("node", F.lit(2)), F.lit(PARTS)).cast("int"))
+    sizes = members.groupBy("leader").agg(F.count("*").alias("n")).where(F.col("n") > BLOCK_ROWS)
+    blocks = F.ceil(F.col("n") / BLOCK_ROWS).cast("int").alias("blocks")
+    placed = dealt.join(sizes.select("*", blocks, parts), ["leader", "part"], "left").fillna(1, ["n", "blocks"]).withColumn("own", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
     every = F.sequence(F.lit(0), F.col("blocks") - 1)
     pivot = F.pmod(F.xxhash64("node", F.lit(1)), F.col("n")) < PIVOTS
     first = placed.select("leader", "node", F.col("node").alias("component"), F.explode(F.when(pivot, every).otherwise(F.array("own"))).alias("block"))
     match = group_links(percent, miss)
     links = stored(first.join(texts, "node").groupBy("leader", "block").applyInPandas(match, fields))
     groups = connected_components(links)
-    if not sizes.where("blocks > 1").isEmpty():
+    if not sizes.isEmpty():
         large = placed.where("blocks > 1").join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
         main = large.groupBy("leader", "component").agg(F.count("*").alias("c")).groupBy("leader").agg(F.max_by("component", "c").alias("main"))
         blocks = F.explode(F.when(F.col("component") != F.col("main"), every).otherwise(F.array("own")))
-        rest = large.join(main, "leader").select("leader", "node", "component", blocks.alias("block"))
+        rest = large.join(main.select("*", parts), ["leader", "part"]).select("leader", "node", "component", blocks.alias("block"))
         groups = connected_components(links.union(rest.join(texts, "node").groupBy("leader", "block").applyInPandas(match, fields)))
 
     joined = prints.select("id", "text_key", "n_shingles", "node").join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))

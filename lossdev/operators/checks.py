@@ -7,7 +7,9 @@ count. Value checks skip NULLs; only the not-null checks flag them.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lossdev.config import DEFAULT, BookConfig
@@ -134,11 +136,6 @@ def duplicate_members(raw_txns: DataFrame) -> DataFrame:
     return raw_txns.join(groups, cond, "left_semi")
 
 
-def duplicate_member_ids(raw_txns: DataFrame) -> DataFrame:
-    """Every transaction id in a duplicate group, without building the id lists."""
-    return duplicate_members(raw_txns).select("transaction_id")
-
-
 def payment_log_outliers(raw_txns: DataFrame, raw_claims: DataFrame, config: BookConfig = DEFAULT) -> DataFrame:
     """z-score of ln(amount) of positive numeric raw payments within their
     account and raw group (NULL is its own group); flagged beyond the bound.
@@ -204,105 +201,63 @@ CHECK_TABLES = {
 }
 
 
-def check_rows(raw_claims: DataFrame, raw_txns: DataFrame, raw_premium: DataFrame, raw_rates: DataFrame,
-               config: BookConfig = DEFAULT) -> list[tuple[str, str, DataFrame, bool]]:
-    """The fifteen raw checks as (check, table, failing rows with ``key``, counts groups)."""
-    band = F.lit(config.rate_band)
-    rows = [
-        ("claim_id_unique", HEADER, duplicate_claim_rows(raw_claims).select(F.col("claim_id").alias("key")), False),
-        ("rating_group_not_null", HEADER, raw_claims.where(F.col("rating_group").isNull()).select(F.col("claim_id").alias("key")), False),
-        (
-            "rating_group_valid_set",
-            HEADER,
-            raw_claims.where(F.col("rating_group").isNotNull() & ~F.col("rating_group").isin(*config.rating_groups)).select(
-                F.col("claim_id").alias("key")
-            ),
-            False,
-        ),
-        ("report_date_not_null", HEADER, raw_claims.where(F.col("report_date").isNull()).select(F.col("claim_id").alias("key")), False),
-        (
-            "status_valid_set",
-            HEADER,
-            raw_claims.where(F.col("status").isNotNull() & ~F.col("status").isin(*config.statuses)).select(
-                F.col("claim_id").alias("key")
-            ),
-            False,
-        ),
-        ("earned_premium_not_null", PREMIUM, raw_premium.where(F.col("earned_premium_000").isNull()).select(key_of_cell().alias("key")), False),
-        ("earned_premium_positive", PREMIUM, raw_premium.where(F.col("earned_premium_000") <= 0).select(key_of_cell().alias("key")), False),
-        (
-            "rate_change_plausible_band",
-            RATES,
-            raw_rates.where((F.col("rate_change") < -band) | (F.col("rate_change") > band)).select(key_of_cell().alias("key")),
-            False,
-        ),
-        (
-            "transaction_type_valid_set",
-            TXNS,
-            raw_txns.where(
-                F.col("transaction_type").isNotNull() & ~F.col("transaction_type").isin(*config.transaction_types)
-            ).select(F.col("transaction_id").alias("key")),
-            False,
-        ),
-        ("amount_is_numeric", TXNS, numeric_amount_check(raw_txns).select(F.col("transaction_id").alias("key")), False),
-        ("no_orphan_claim_id", TXNS, orphan_transaction_check(raw_txns, raw_claims).select(F.col("transaction_id").alias("key")), False),
-        (
-            "payment_amount_positive",
-            TXNS,
-            raw_txns.where((F.col("transaction_type") == "Payment") & (plain_decimal("amount") <= 0)).select(
-                F.col("transaction_id").alias("key")
-            ),
-            False,
-        ),
-        (
-            "no_date_violations",
-            TXNS,
-            transaction_date_bounds_check(raw_txns, raw_claims, config).select(F.col("transaction_id").alias("key")),
-            False,
-        ),
-        ("no_duplicate_transactions", TXNS, duplicate_member_ids(raw_txns).select(F.col("transaction_id").alias("key")), True),
-        (
-            "payment_log_zscore_bounded",
-            TXNS,
-            payment_log_outliers(raw_txns, raw_claims, config).where("flagged").select(F.col("transaction_id").alias("key")),
-            False,
-        ),
-    ]
-    return rows
+def failed_checks(df: DataFrame, table: str, key: Column, checks: dict[str, Column]) -> DataFrame:
+    """(check, table_name, key) for every check that a row fails, in one pass over ``df``."""
+    names = F.array_compact(F.array(*[F.when(fails, F.lit(name)) for name, fails in checks.items()]))
+    return df.select(F.explode(names).alias("check"), F.lit(table).alias("table_name"), key.alias("key"))
 
 
-def flagged_keys(checks: list[tuple[str, str, DataFrame, bool]]) -> DataFrame:
-    """The side table of (check, table_name, key) for every failing row."""
-    out = None
-    for name, table, rows, _ in checks:
-        part = rows.select(F.lit(name).alias("check"), F.lit(table).alias("table_name"), F.col("key"))
-        out = part if out is None else out.unionByName(part)
-    return out
+def flagged_keys(raw_claims: DataFrame, raw_txns: DataFrame, raw_premium: DataFrame, raw_rates: DataFrame,
+                 config: BookConfig = DEFAULT) -> DataFrame:
+    """The side table of (check, table_name, key) for every failing row of the fifteen raw checks."""
+
+    def outside(column: str, allowed: tuple[str, ...]) -> Column:
+        return ~F.col(column).isin(*allowed)
+
+    headers = {
+        "rating_group_not_null": F.col("rating_group").isNull(),
+        "rating_group_valid_set": outside("rating_group", config.rating_groups),
+        "report_date_not_null": F.col("report_date").isNull(),
+        "status_valid_set": outside("status", config.statuses),
+    }
+    premium = {"earned_premium_not_null": F.col("earned_premium_000").isNull(), "earned_premium_positive": F.col("earned_premium_000") <= 0}
+    rates = {"rate_change_plausible_band": F.abs("rate_change") > F.lit(config.rate_band)}
+    day = F.col("transaction_date")
+    late_or_early = (day > date_lit(config.valuation_date)) | F.coalesce(day < F.col("latest_report"), F.lit(False))
+    txns = {
+        "transaction_type_valid_set": outside("transaction_type", config.transaction_types),
+        "amount_is_numeric": ~F.col("amount").rlike(PLAIN_DECIMAL),
+        "payment_amount_positive": (F.col("transaction_type") == "Payment") & (plain_decimal("amount") <= 0),
+        "no_orphan_claim_id": F.col("known").isNull(),
+        "no_date_violations": F.col("known") & late_or_early,
+    }
+    known = raw_claims.groupBy("claim_id").agg(F.max("report_date").alias("latest_report")).withColumn("known", F.lit(True))
+    claim, txn = F.col("claim_id"), F.col("transaction_id")
+    parts = [
+        failed_checks(raw_claims, HEADER, claim, headers),
+        failed_checks(duplicate_claim_rows(raw_claims), HEADER, claim, {"claim_id_unique": F.lit(True)}),
+        failed_checks(raw_premium, PREMIUM, key_of_cell(), premium),
+        failed_checks(raw_rates, RATES, key_of_cell(), rates),
+        failed_checks(raw_txns.join(known, "claim_id", "left"), TXNS, txn, txns),
+        failed_checks(duplicate_members(raw_txns), TXNS, txn, {"no_duplicate_transactions": F.lit(True)}),
+        failed_checks(payment_log_outliers(raw_txns, raw_claims, config), TXNS, txn, {"payment_log_zscore_bounded": F.col("flagged")}),
+    ]
+    return reduce(DataFrame.unionByName, parts)
 
 
 def run_check_suite(raw_claims: DataFrame, raw_txns: DataFrame, raw_premium: DataFrame, raw_rates: DataFrame,
-                    config: BookConfig = DEFAULT, raw_txns_groups: DataFrame | None = None) -> DataFrame:
+                    config: BookConfig = DEFAULT) -> DataFrame:
     """One row per check: table, mapped defect type, success and failing count.
 
     The duplicate check counts groups, the others rows.
     """
-    checks = check_rows(raw_claims, raw_txns, raw_premium, raw_rates, config)
-    keys = flagged_keys(checks)
-    counts = keys.groupBy("check").agg(F.count("*").alias("rows"))
-    groups = check_unique(raw_txns, DUPLICATE_KEY).agg(F.count("*").alias("groups")).select(
-        F.lit("no_duplicate_transactions").alias("check"), "groups"
-    )
-    names = F.inline(
-        F.array(
-            *[
-                F.struct(F.lit(n).alias("check"), F.lit(t).alias("table_name"), F.lit(CHECK_ISSUE_TYPES[n]).alias("issue_type"))
-                for n, t, _, _ in checks
-            ]
-        )
-    )
-    catalog = keys.sparkSession.range(1).select(names)
-    j = catalog.join(counts, "check", "left").join(groups, "check", "left")
-    n = F.coalesce(F.col("groups"), F.col("rows"), F.lit(0)).cast("bigint")
+    keys = flagged_keys(raw_claims, raw_txns, raw_premium, raw_rates, config)
+    counts = keys.where("check != 'no_duplicate_transactions'").groupBy("check").agg(F.count("*").alias("failing"))
+    groups = check_unique(raw_txns, DUPLICATE_KEY).agg(F.count("*").alias("failing"))
+    counts = counts.unionByName(groups.withColumn("check", F.lit("no_duplicate_transactions")))
+    names = [F.struct(F.lit(c).alias("check"), F.lit(CHECK_TABLES[c]).alias("table_name"), F.lit(t).alias("issue_type")) for c, t in CHECK_ISSUE_TYPES.items()]
+    j = keys.sparkSession.range(1).select(F.inline(F.array(*names))).join(counts, "check", "left")
+    n = F.coalesce("failing", F.lit(0)).cast("bigint")
     return j.select("check", "table_name", "issue_type", (n == 0).alias("success"), n.alias("unexpected_count"))
 
 

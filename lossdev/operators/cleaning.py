@@ -174,6 +174,11 @@ def rank_duplicates(raw_txns: DataFrame, amount_col: str = "amount") -> DataFram
     return raw_txns.withColumn("dedup_rank", F.row_number().over(w))
 
 
+def not_a_real_payment():
+    """A payment of zero or less."""
+    return F.coalesce((F.col("transaction_type") == "Payment") & (F.col("amount_numeric") <= 0), F.lit(False))
+
+
 def flag_transactions(raw_txns: DataFrame, claims: DataFrame, config: BookConfig = DEFAULT) -> DataFrame:
     """Every raw transaction with the five quarantine flags and ``is_valid``.
 
@@ -196,9 +201,7 @@ def flag_transactions(raw_txns: DataFrame, claims: DataFrame, config: BookConfig
     flags = {
         "is_orphan": F.col("_matched").isNull(),
         "is_non_numeric": F.col("amount_numeric").isNull(),
-        "is_negative_or_zero_payment": F.coalesce(
-            (F.col("transaction_type") == "Payment") & (F.col("amount_numeric") <= 0), F.lit(False)
-        ),
+        "is_negative_or_zero_payment": not_a_real_payment(),
         "is_date_out_of_bounds": F.col("transaction_date").isNull()
         | (F.col("transaction_date") > v)
         | F.coalesce(F.col("transaction_date") < F.col("header_report_date"), F.lit(False)),
@@ -238,6 +241,24 @@ def valid_transactions(flagged: DataFrame) -> DataFrame:
     )
 
 
+def first_copies(raw_txns: DataFrame, config: BookConfig = DEFAULT) -> DataFrame:
+    """One row per group of copies among the transactions that pass every rule which needs no claim header.
+
+    With ``since_report`` this gives the valid transactions. Copies are merged by an
+    aggregate, so they are reduced before they move.
+    """
+    fit = F.col("amount_numeric").isNotNull() & (F.col("transaction_date") <= date_lit(config.valuation_date)) & ~not_a_real_payment()
+    first = F.min(F.struct("transaction_id"))
+    copies = parse_amounts(raw_txns, config).where(fit).groupBy("claim_id", "transaction_date", "transaction_type", "amount_raw", "amount_numeric")
+    return copies.agg(first.getField("transaction_id").alias("transaction_id")).withColumnRenamed("amount_numeric", "amount").drop("amount_raw")
+
+
+def since_report(dated: DataFrame, claims: DataFrame) -> DataFrame:
+    """Rows of known claims whose ``transaction_date`` isn't before the claim's report date."""
+    joined = dated.join(claims.select("claim_id", "report_date"), "claim_id")
+    return joined.where(F.coalesce(F.col("transaction_date") >= F.col("report_date"), F.lit(True))).drop("report_date")
+
+
 def quarantine_transactions(flagged: DataFrame) -> DataFrame:
     """Rows failing a rule, with all rules broken in priority order and the first."""
     rules = F.array_compact(F.array(*[F.when(F.col(flag), F.lit(name)) for name, flag in QUARANTINE_RULES]))

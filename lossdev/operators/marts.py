@@ -2,54 +2,54 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lossdev.config import DEFAULT, BookConfig
-from lossdev.functions.columns import date_lit, months_crossed, whole_months
+from lossdev.functions.columns import date_lit, whole_months
 from lossdev.sources.schemas import MONEY, MONEY_SUM
 
 COHORT = ["account_id", "rating_group", "accident_year"]
 
 
-def claim_totals(valid: DataFrame) -> DataFrame:
-    """Paid to date, payment count and latest case reserve per claim, in one
-    aggregate (partial sums map-side, so a claim with very many rows costs one
-    small record per task)."""
+def daily_totals(txns: DataFrame) -> DataFrame:
+    """Paid, number of payments and last case reserve of each claim and day.
+
+    A claim with very many transactions is spread by day here, and what follows
+    sees at most one row for each of its days.
+    """
     is_pay = F.col("transaction_type") == "Payment"
     is_cre = F.col("transaction_type") == "CaseReserveEstimate"
-    latest = F.max_by(F.col("amount"), F.when(is_cre, F.struct("transaction_date", "transaction_id", "amount")))
-    return valid.groupBy("claim_id").agg(
-        F.sum(F.when(is_pay, F.col("amount"))).cast(MONEY_SUM).alias("cumulative_paid"),
-        F.count_if(is_pay).alias("payment_count"),
-        latest.alias("latest_case_reserve"),
-        F.count_if(is_cre).alias("_n_cre"),
+    return txns.groupBy("claim_id", "transaction_date").agg(
+        F.sum(F.when(is_pay, F.col("amount"))).alias("paid"),
+        F.count_if(is_pay).alias("payments"),
+        F.max(F.when(is_cre, F.struct("transaction_date", "transaction_id", "amount"))).alias("case_reserve"),
     )
 
 
-def claim_paid(valid: DataFrame) -> DataFrame:
-    """Claims with at least one valid payment: exact sum and count of payments."""
-    pays = valid.where(F.col("transaction_type") == "Payment")
-    return pays.groupBy("claim_id").agg(
-        F.sum("amount").cast(MONEY_SUM).alias("cumulative_paid"), F.count("*").alias("payment_count")
+def claim_totals(days: DataFrame) -> DataFrame:
+    """Paid to date, payment count and latest case reserve per claim: the latest
+    date counts, then the greatest transaction id, then the larger amount."""
+    return days.groupBy("claim_id").agg(
+        F.sum("paid").cast(MONEY_SUM).alias("cumulative_paid"),
+        F.sum("payments").alias("payment_count"),
+        F.max("case_reserve").getField("amount").cast(MONEY).alias("latest_case_reserve"),
     )
 
 
-def latest_case_reserve(valid: DataFrame) -> DataFrame:
-    """The amount of each claim's latest valid case reserve estimate: latest date,
-    then greatest transaction id, then larger amount."""
-    cre = valid.where(F.col("transaction_type") == "CaseReserveEstimate")
-    return cre.groupBy("claim_id").agg(
-        F.max_by("amount", F.struct("transaction_date", "transaction_id", "amount")).cast(MONEY).alias(
-            "latest_case_reserve"
-        )
-    )
+def claim_paid(totals: DataFrame) -> DataFrame:
+    """Claims with at least one valid payment: exact sum and count of payments."""
+    return totals.where("payment_count > 0").select("claim_id", "cumulative_paid", "payment_count")
+
 
+def latest_case_reserve(totals: DataFrame) -> DataFrame:
+    """Claims with a valid case reserve estimate, and the latest one's amount."""
+    return totals.where("latest_case_reserve is not null").select("claim_id", "latest_case_reserve")
 
-def claim_fact(claims: DataFrame, valid: DataFrame, handlers: DataFrame, config: BookConfig = DEFAULT) -> DataFrame:
+
+def claim_fact(claims: DataFrame, totals: DataFrame, handlers: DataFrame, config: BookConfig = DEFAULT) -> DataFrame:
     """One row per clean claim with paid, payment count, latest case reserve,
     whole months from accident to valuation and the assigned handler."""
-    totals = claim_totals(valid)
     j = claims.join(totals, "claim_id", "left").join(handlers, "claim_id", "left")
     v = date_lit(config.valuation_date)
     return j.select(
@@ -65,9 +65,7 @@ def claim_fact(claims: DataFrame, valid: DataFrame, handlers: DataFrame, config:
         "status",
         F.coalesce("cumulative_paid", F.lit(0).cast(MONEY_SUM)).alias("cumulative_paid"),
         F.coalesce("payment_count", F.lit(0)).cast("bigint").alias("payment_count"),
-        F.coalesce(F.when(F.col("_n_cre") > 0, F.col("latest_case_reserve")), F.lit(0)).cast(MONEY).alias(
-            "latest_case_reserve"
-        ),
+        F.coalesce("latest_case_reserve", F.lit(0)).cast(MONEY).alias("latest_case_reserve"),
         whole_months("accident_date", v).alias("dev_age_months_at_valuation"),
         "handler_id",
     )
@@ -141,6 +139,18 @@ def accident_year_dim(claims: DataFrame, config: BookConfig = DEFAULT) -> DataFr
     )
 
 
+def calendar(date: str) -> dict[str, Column]:
+    """The calendar attributes of a date column."""
+    return {
+        "Year": F.year(date),
+        "MonthNo": F.month(date),
+        "Month": F.date_format(date, "MMMM"),
+        "QuarterNo": F.quarter(date),
+        "Quarter": F.concat(F.lit("Qtr "), F.quarter(date).cast("string")),
+        "Day": F.dayofmonth(date),
+    }
+
+
 def date_dim(claim_fact_df: DataFrame, txn_fact: DataFrame) -> DataFrame:
     """A daily calendar over the whole years that any claim or transaction date spans."""
     years = claim_fact_df.select(
@@ -155,15 +165,7 @@ def date_dim(claim_fact_df: DataFrame, txn_fact: DataFrame) -> DataFrame:
             F.sequence(F.make_date("y0", F.lit(1), F.lit(1)), F.make_date("y1", F.lit(12), F.lit(31)))
         ).alias("Date")
     )
-    return days.select(
-        "Date",
-        F.year("Date").alias("Year"),
-        F.month("Date").alias("MonthNo"),
-        F.date_format("Date", "MMMM").alias("Month"),
-        F.quarter("Date").alias("QuarterNo"),
-        F.concat(F.lit("Qtr "), F.quarter("Date").cast("string")).alias("Quarter"),
-        F.dayofmonth("Date").alias("Day"),
-    )
+    return days.select("Date", *[value.alias(name) for name, value in calendar("Date").items()])
 
 
 def claim_durations(claim_fact_df: DataFrame, config: BookConfig = DEFAULT) -> DataFrame:
@@ -179,7 +181,3 @@ def claim_durations(claim_fact_df: DataFrame, config: BookConfig = DEFAULT) -> D
         ),
         F.when(F.col("status") == "Open", F.datediff(v, "report_date")).cast("int").alias("open_claim_age_days"),
     )
-
-
-def open_months(report_date: str, config: BookConfig = DEFAULT):
-    return months_crossed(report_date, config.valuation_date)

@@ -136,9 +136,16 @@ class Book:
 
     # ------------------------------------------------------------ marts
 
+    @cached_property
+    def claim_totals(self) -> DataFrame:
+        """Totals of the valid transactions per claim. They are summed per day first, so the
+        header join sees a claim's days and not its transactions."""
+        days = marts.daily_totals(cleaning.first_copies(self.raw_txns, self.config))
+        return marts.claim_totals(cleaning.since_report(days, self.clean_claims))
+
     @cached_property
     def claim_fact(self) -> DataFrame:
-        return marts.claim_fact(self.clean_claims, self.valid, self.handler_assignment, self.config)
+        return marts.claim_fact(self.clean_claims, self.claim_totals, self.handler_assignment, self.config)
 
     @cached_property
     def transaction_fact(self) -> DataFrame:

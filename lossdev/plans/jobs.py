@@ -82,12 +82,12 @@ def raw_check_suite(spark: SparkSession, folder: str) -> DataFrame:
 def raw_check_keys(spark: SparkSession, folder: str) -> DataFrame:
     """The side table of the suite: (check, table_name, key) for every flagged key."""
     b = Book(spark, folder)
-    return checks.flagged_keys(checks.check_rows(b.raw_claims, b.raw_txns, b.raw_premium, b.raw_rates, b.config))
+    return checks.flagged_keys(b.raw_claims, b.raw_txns, b.raw_premium, b.raw_rates, b.config)
 
 
 def score_raw_checks(spark: SparkSession, folder: str) -> DataFrame:
     b = Book(spark, folder)
-    keys = checks.flagged_keys(checks.check_rows(b.raw_claims, b.raw_txns, b.raw_premium, b.raw_rates, b.config))
+    keys = checks.flagged_keys(b.raw_claims, b.raw_txns, b.raw_premium, b.raw_rates, b.config)
     return checks.score_checks(keys, b.table("issue_log"))
 
 
@@ -214,7 +214,7 @@ def build_marts(spark: SparkSession, folder: str, out: str | None = None, landed
             stored["clean_premium_rates"],
         ),
         "accident_year_dim": marts.accident_year_dim(stored["clean_claims"], b.config),
-        "claim_fact": marts.claim_fact(stored["clean_claims"], valid, handlers, b.config),
+        "claim_fact": marts.claim_fact(stored["clean_claims"], marts.claim_totals(marts.daily_totals(valid)), handlers, b.config),
         "transaction_fact": marts.transaction_fact(valid),
         "paid_triangle": marts.paid_triangle(valid, b.config),
     }
@@ -229,11 +229,11 @@ def load_assumptions(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def claim_paid(spark: SparkSession, folder: str) -> DataFrame:
-    return marts.claim_paid(Book(spark, folder).valid)
+    return marts.claim_paid(Book(spark, folder).claim_totals)
 
 
 def latest_case_reserve(spark: SparkSession, folder: str) -> DataFrame:
-    return marts.latest_case_reserve(Book(spark, folder).valid)
+    return marts.latest_case_reserve(Book(spark, folder).claim_totals)
 
 
 def claim_fact(spark: SparkSession, folder: str) -> DataFrame:
@@ -639,13 +639,22 @@ def duration_density(spark: SparkSession, folder: str) -> DataFrame:
     return reports.duration_density(triangle.with_assumptions(b.durations, b.by_group))
 
 
-def star_slice(spark: SparkSession, folder: str, by: list[str] | None = None,
-               where: dict[str, object] | None = None) -> DataFrame:
-    """Claims sliced through the star schema: by default claim count and paid by
-    rating group label, maturity and handler name."""
-    b = Book(spark, folder)
-    return slices.star_slice(b, "claim_fact", by or ["label", "is_mature", "handler_name"], where)
-
-
-def mart_contract_tests(spark: SparkSession, folder: str) -> DataFrame:
-    return contracts.run_contract_tests(Book(spark, folder), registry(spark, folder))
+def star_slice(spark: SparkSession, folder: str, by: list[str] | None = None, where: dict[str, object] | None = None,
+               fact: str = "claim_fact", date_role: str | None = None, history: str | None = None) -> DataFrame:
+    """A fact sliced through the star schema: by default claim count and paid by
+    rating group label, maturity and handler name. With ``history``, results and
+    cover valuations are those of the runs stored there, and can be sliced by run."""
+    stored = {"reserve_results": "fct_reserve_results", "cover_valuation": "fct_reinsurance_valuation"}
+    rows, given = None, {}
+    if history is not None and fact in stored:
+        rows, given = read_history(spark, history, stored[fact]), {"run_registry": registry(spark, folder, history)}
+        if rows is None:
+            raise ValueError(f"no completed run in {history}")
+    book = Book(spark, folder, tables=given)
+    return slices.star_slice(book, fact, by or ["label", "is_mature", "handler_name"], where, date_role, rows)
+
+
+def mart_contract_tests(spark: SparkSession, folder: str, history: str | None = None) -> DataFrame:
+    names = ("fct_reserve_results", "fct_reinsurance_valuation", "fct_reserving_run_parameters")
+    stored = {name: read_history(spark, history, name) for name in names}
+    return contracts.run_contract_tests(Book(spark, folder), registry(spark, folder, history), stored)

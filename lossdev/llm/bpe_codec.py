@@ -19,6 +19,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from lossdev.llm.components import in_small_batches
 from lossdev.llm.word_ids import pieces_of, word_table
 
 #: Unicode's white space, in which the tokenizer parts words.
@@ -38,7 +39,7 @@ def words_of(text: bytes) -> list[bytes]:
 
 def encode_texts(docs: DataFrame, tokenizer: str, key: str = "doc_id", text: str = "text") -> DataFrame:
     """``key``, token_ids (binary: little-endian 32-bit ids) and n_tokens, by a byte-level BPE tokenizer file's content."""
-    source = docs.select(key, text)
+    source = in_small_batches(docs.select(key, text))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = word_table(tokenizer, lower=False)

@@ -1,4 +1,4 @@
-"""Connected components of a graph that is too large for one machine, and cutting of lineage."""
+"""Connected components of a graph that is too large for one machine, cutting of lineage, and the size of batches."""
 
 from __future__ import annotations
 
@@ -8,6 +8,21 @@ from pyspark.sql import functions as F
 from lossdev.session import ensure_checkpoint_dir
 
 
+BATCH_ROWS = 1_000
+
+
+def in_small_batches(texts: DataFrame) -> DataFrame:
+    """``texts``, after asking its session to hand rows to Python at most ``BATCH_ROWS`` at a time.
+
+    Spark's own batches suit narrow rows. With whole texts they take tens of megabytes, and each task
+    holds several copies of one, in the JVM and in Python. A smaller setting of the session stays.
+    """
+    conf, name = texts.sparkSession.conf, "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(conf.get(name)) <= BATCH_ROWS:
+        conf.set(name, str(BATCH_ROWS))
+    return texts
+
+
 def stored(df: DataFrame) -> DataFrame:
     """``df`` as computed once and written to the session's checkpoint folder, so that lost executors cost nothing."""
     ensure_checkpoint_dir(df.sparkSession)

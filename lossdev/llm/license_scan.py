@@ -17,6 +17,8 @@ from functools import lru_cache
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from lossdev.llm.components import in_small_batches
+
 #: Label of each fixed phrase.
 PHRASES = {"under the mit license": "mit", "apache license version 2": "apache-2", "cc by nc": "cc-by-nc"}
 
@@ -125,7 +127,7 @@ def scan_licenses(docs: DataFrame, key: str = "doc_id", text: str = "text", phra
     score: share of the words that belong to a notice.
     """
     phrases, listed = dict(phrases), tuple(templates.items())
-    source = docs.select(key, text)
+    source = in_small_batches(docs.select(key, text))
     columns = [field.strip().split(" ")[0] for field in OUTPUT.split(",")]
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -28,7 +28,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lossdev.llm.components import connected_components, stored
+from lossdev.llm.components import connected_components, in_small_batches, stored
 
 SHINGLE = 5
 BANDS, ROWS, BATCH = 32, 5, 32
@@ -142,7 +142,7 @@ def group_links(percent: int, miss: float):
 def link_documents(docs: DataFrame, percent: int = 75, miss: float = 1e-4, key: str = "doc_id", text: str = "text") -> DataFrame:
     """One row per document: ``key``, text_key (a hash of the text), n_shingles, component_id (the smallest ``key``
     that it reaches by links of at least ``percent`` similarity) and kept (it is that document)."""
-    source = docs.select(F.col(key).alias("id"), F.col(text).cast("string").alias("text"), F.xxhash64(text).alias("text_key"))
+    source = in_small_batches(docs).select(F.col(key).alias("id"), F.col(text).cast("string").alias("text"), F.xxhash64(text).alias("text_key"))
     kind = source.schema["id"].dataType.simpleString()
     prints = stored(source.mapInArrow(fingerprint, f"id {kind}, text_key long, n_shingles long, node long, signature binary"))
     nodes = prints.where("node is not null").groupBy("node").agg(

@@ -23,6 +23,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lossdev.llm.components import in_small_batches
+
 TRAINING_ROWS = 400
 WINDOW = 12
 SPANS = "array<struct<kind:string,start:int,end:int>>"
@@ -184,7 +186,7 @@ def examples(text: str) -> tuple[np.ndarray, np.ndarray]:
 
 def train(docs: DataFrame, text: str = "text", rows: int = TRAINING_ROWS) -> TagField:
     """A field fitted on at most ``rows`` documents with a find and ``rows`` without, as the table lists them."""
-    source = docs.select(F.col(text).cast("string").alias("text")).where("text is not null")
+    source = in_small_batches(docs).select(F.col(text).cast("string").alias("text")).where("text is not null")
     has = F.col("text").rlike(SOME_SECRET)
     taken = [examples(r["text"]) for part in (source.where(has), source.where(~has)) for r in part.take(rows)]
     if not taken:

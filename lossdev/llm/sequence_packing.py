@@ -20,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lossdev.llm.components import in_small_batches
 from lossdev.llm.word_ids import word_table
 
 END = bytes(4)
@@ -37,7 +38,7 @@ def cut_documents(docs: DataFrame, tokenizer: str, capacity: int = 2048, with_id
     The tokenizer must lower-case its input and drop white space: each word between ASCII white space can then be
     encoded on its own, in lower case.
     """
-    source = docs.select(key, text)
+    source = in_small_batches(docs.select(key, text))
     names = [key, "piece", "start", "length", "ids_crc32", *["token_ids"] * with_ids]
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

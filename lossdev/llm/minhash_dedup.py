@@ -11,9 +11,10 @@ has fallen under the chosen miss probability. What survives is confirmed on the
 Pairs that are already connected needn't be compared, so a large group of near copies costs
 little more than its size, and only a spanning forest of links leaves the task.
 
-A group beyond ``BLOCK_ROWS`` nodes is dealt into blocks that share some pivots. Nodes that don't
-end in the group's main component then meet every block. Any link between two components has
-such a node at one end, so none is lost.
+A group beyond ``BLOCK_ROWS`` nodes is dealt into blocks that share some pivots. Any link that is
+then still missing has a node outside the group's main component at one end. So those nodes are
+dealt into blocks of their own, and each of these meets every block of the group, two at a time.
+No task holds more than two blocks, also if nothing in the group is linked.
 
 A text without words, or null, has no shingles and links with nothing. Repeated rows are copies.
 """
@@ -106,12 +107,13 @@ def least_matches(threshold: float, miss: float) -> list[int]:
 
 
 def group_links(percent: int, miss: float):
-    """A spanning forest of the links between a group's components: (a, b)."""
+    """A spanning forest of the links between a group's components, inside one block or between two: (a, b)."""
     fewest = least_matches(percent / 100, miss)
 
     def run(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.drop_duplicates("node").sort_values("node")
         node, own = rows["node"].to_numpy(), pd.factorize(rows["component"])[0]
+        block, across = rows["block"].to_numpy(), rows["low"].iloc[0] != rows["high"].iloc[0]
         signatures = np.stack([np.frombuffer(x, np.uint32) for x in rows["signature"]])
         texts, hashes, sets, links = rows["text"].to_list(), WordHashes(), {}, []
 
@@ -121,7 +123,7 @@ def group_links(percent: int, miss: float):
             return sets[i]
 
         for i in range(1, len(node)):
-            others = np.flatnonzero(own[:i] != own[i])
+            others = np.flatnonzero((own[:i] != own[i]) & (block[:i] != block[i]) if across else own[:i] != own[i])
             matches = np.zeros(len(others), np.int64)
             for k, least in enumerate(fewest):
                 part = slice(k * BATCH, (k + 1) * BATCH)
@@ -169,14 +171,21 @@ def link_documents(docs: DataFrame, percent: int = 75, miss: float = 1e-4, key:
     pivot = F.pmod(F.xxhash64("node", F.lit(1)), F.col("n")) < PIVOTS
     first = placed.select("leader", "node", F.col("node").alias("component"), F.explode(F.when(pivot, every).otherwise(F.array("own"))).alias("block"))
     match = group_links(percent, miss)
-    links = stored(first.join(texts, "node").groupBy("leader", "block").applyInPandas(match, fields))
+    pair = ["leader", "low", "high"]
+    links = stored(first.withColumns({"low": F.col("block"), "high": F.col("block")}).join(texts, "node").groupBy(pair).applyInPandas(match, fields))
     groups = connected_components(links)
     if not sizes.isEmpty():
-        large = placed.where("blocks > 1").join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
-        main = large.groupBy("leader", "component").agg(F.count("*").alias("c")).groupBy("leader").agg(F.max_by("component", "c").alias("main"))
-        blocks = F.explode(F.when(F.col("component") != F.col("main"), every).otherwise(F.array("own")))
-        rest = large.join(main.select("*", parts), ["leader", "part"]).select("leader", "node", "component", blocks.alias("block"))
-        groups = connected_components(links.union(rest.join(texts, "node").groupBy("leader", "block").applyInPandas(match, fields)))
+        large = placed.where("blocks > 1").select("leader", "part", "node").join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
+        main = large.groupBy("leader", "component").agg(F.count("*").alias("c")).groupBy("leader").agg(F.max(F.struct("c", "component")).alias("main"), F.sum("c").alias("n"))
+        # Blocks from 0 hold the nodes outside the main component, those from ``outer`` on the main component.
+        outer, inner = (F.ceil(n / BLOCK_ROWS).cast("int") for n in (F.col("n") - F.col("main.c"), F.col("main.c")))
+        main = main.select("leader", F.col("main.component").alias("main"), outer.alias("outer"), inner.alias("inner"), parts).where("outer > 0")
+        outside, code = F.col("component") != F.col("main"), F.xxhash64("node", F.lit(3))
+        block = F.when(outside, F.pmod(code, F.col("outer"))).otherwise(F.col("outer") + F.pmod(code, F.col("inner"))).cast("int")
+        others = F.explode(F.sequence(F.lit(0), F.col("outer") - 1 + F.when(outside, F.col("inner")).otherwise(0)))
+        rest = large.join(main, ["leader", "part"]).select("leader", "node", "component", block.alias("block"), others.alias("other"))
+        rest = rest.withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")}).drop("other")
+        groups = connected_components(links.union(rest.join(texts, "node").groupBy(pair).applyInPandas(match, fields)))
 
     joined = prints.select("id", "text_key", "n_shingles", "node").join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
     least = joined.where("component is not null").groupBy("component").agg(F.min("id").alias("least"))

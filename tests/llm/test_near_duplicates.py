@@ -46,6 +46,27 @@ def test_document_groups_match_all_pairs(spark, docs, monkeypatch, block):
     assert {r["doc_id"]: (r["n_shingles"], r["component_id"], r["kept"]) for r in found} == {i: (len(s), wanted[i], wanted[i] == i) for i, s in enumerate(sets)}
 
 
+def test_no_task_holds_more_than_two_blocks_of_a_group_without_links(spark, monkeypatch):
+    """Texts that share a long passage meet in large groups, but are too different to be linked."""
+    monkeypatch.setattr(minhash_dedup, "BLOCK_ROWS", 20)
+    monkeypatch.setattr(minhash_dedup, "PIVOTS", 2)
+    group_links = minhash_dedup.group_links
+
+    def bounded(*settings):
+        run = group_links(*settings)
+
+        def checked(rows):
+            assert len(rows) <= 60, f"{len(rows)} rows in a task"  # two blocks, and what a hash deals unevenly
+            return run(rows)
+
+        return checked
+
+    monkeypatch.setattr(minhash_dedup, "group_links", bounded)
+    rows = [(i, f"{prose(500, 80)} {prose(i, 24)}") for i in range(300)]
+    found = minhash_dedup.link_documents(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert len(found) == 300 and all(r["kept"] for r in found)
+
+
 def test_documents_with_null_ids_and_empty_tables(docs, none):
     rows = minhash_dedup.link_documents(docs).collect()
     assert len(rows) == docs.count()

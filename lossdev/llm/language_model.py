@@ -11,6 +11,8 @@ that needs only c(v), and a gain for pairs seen in training. So tokens are dealt
 predicted word, each shard builds the trie of its words and scores its tokens, and a
 document's score is the sum of what the shards found. A shard gets about ``SHARD_TOKENS``
 tokens; words with more than a part of that are spread over all shards by the word before.
+Pairs with more than that part are counted first and then spread token by token, and each
+shard gets their total counts.
 
 Rows are read twice and must come in the same order both times, as they do from a table.
 A null or empty text consists of its end alone; repeated rows are scored one by one.
@@ -76,9 +78,34 @@ def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list, np.ndarray
 
 
 def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each word's number of training tokens (n) and of all tokens (size)."""
     for _, held, counts, tokens in blocks(batches):
-        words, n = np.unique(tokens[np.repeat(held == 0, counts)], return_counts=True)
-        yield pa.RecordBatch.from_arrays([pa.array(words.view(np.int64)), pa.array(n)], ["word", "n"])
+        words, at, size = np.unique(tokens, return_inverse=True, return_counts=True)
+        n = np.bincount(at[np.repeat(held == 0, counts)], minlength=len(words))
+        yield pa.RecordBatch.from_arrays([pa.array(words.view(np.int64)), pa.array(n), pa.array(size)], ["word", "n", "size"])
+
+
+def contexts(counts: np.ndarray, tokens: np.ndarray) -> np.ndarray:
+    """The word before each token."""
+    before = np.concatenate([[START], tokens[:-1]])
+    before[np.cumsum(counts)[:-1]] = START
+    return before
+
+
+def count_pairs(common: np.ndarray):
+    """The same numbers for pairs of two common words; no other pair can be common."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, held, counts, tokens in blocks(batches):
+            before = contexts(counts, tokens)
+            both = np.flatnonzero(np.isin(tokens, common) & np.isin(before, np.append(common, START)))
+            words, code, learn = tokens[both], mixed(before[both]) & CODE, np.repeat(held == 0, counts)[both]
+            _, first, at, size = np.unique(words ^ code, return_index=True, return_inverse=True, return_counts=True)
+            n = np.bincount(at[learn], minlength=len(first))
+            columns = words[first].view(np.int64), code[first].view(np.int64), n, size
+            yield pa.RecordBatch.from_arrays([pa.array(x) for x in columns], ["word", "code", "n", "size"])
+
+    return run
 
 
 def packed_ids(ids: list) -> bytes:
@@ -91,19 +118,20 @@ def mixed(values: np.ndarray) -> np.ndarray:
     return values ^ values >> np.uint64(32)
 
 
-def deal(shards: int, common: np.ndarray):
-    """Packs each block's tokens into a row for each shard, sorted by word and the word before."""
+def deal(shards: int, common: np.ndarray, pairs: np.ndarray):
+    """Packs each block's tokens into a row for each shard, sorted by word. ``pairs``: the common ones, word ^ code."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
 
         first = TaskContext.get().partitionId() << 32
         for number, (ids, held, counts, tokens) in enumerate(blocks(batches)):
-            before = np.concatenate([[START], tokens[:-1]])
-            before[np.cumsum(counts)[:-1]] = START
-            code = mixed(before) & CODE
+            code = mixed(contexts(counts, tokens)) & CODE
             spread = np.isin(tokens, common)
-            shard = (mixed(np.where(spread, tokens ^ code, tokens)) % np.uint64(shards)).astype(np.int64)
+            place = mixed(np.where(spread, tokens ^ code, tokens))
+            single = np.flatnonzero(spread & np.isin(tokens ^ code, pairs))
+            place[single] = mixed(place[single] + np.uint64(first + number) * np.uint64(0xD6E8FEB86659FD93) + single.astype(np.uint64))
+            shard = (place % np.uint64(shards)).astype(np.int64)
             docs = np.repeat(np.arange(len(ids), dtype=np.uint16), counts)
             order = np.lexsort((tokens, shard))
             shard, tokens, code, docs = shard[order], tokens[order], code[order], docs[order]
@@ -124,8 +152,10 @@ def deal(shards: int, common: np.ndarray):
     return run
 
 
-def shard_scorer(total: int, distinct: int, documents: int, strength: float, common: np.ndarray, common_counts: np.ndarray):
-    """Builds one shard's trie and scores the shard's tokens; sums by document go back to each block."""
+def shard_scorer(total: int, distinct: int, documents: int, strength: float, common: np.ndarray, common_counts: np.ndarray, common_pairs: tuple[np.ndarray, np.ndarray, np.ndarray]):
+    """Builds one shard's trie and scores the shard's tokens; sums by document go back to each block.
+
+    ``common_pairs``: word, code and training count of each common pair."""
 
     def run(rows: pd.DataFrame) -> pd.DataFrame:
         join = lambda name, kind: np.frombuffer(b"".join(rows[name]), kind)
@@ -134,12 +164,14 @@ def shard_scorer(total: int, distinct: int, documents: int, strength: float, com
         sizes = [len(x) // 2 for x in rows["docs"]]
         held = np.concatenate([np.unpackbits(np.frombuffer(h, np.uint8))[np.frombuffer(d, np.uint16)] for h, d in zip(rows["held"], rows["docs"], strict=True)])
 
-        learn = np.flatnonzero(held == 0)
+        learn = np.flatnonzero((held == 0) & ~np.isin(words ^ code, common_pairs[0] ^ common_pairs[1]))
         learn = learn[np.lexsort((code[learn], words[learn]))]
         w, c = words[learn], code[learn]
         new = np.flatnonzero(np.concatenate([[True], (w[1:] != w[:-1]) | (c[1:] != c[:-1])])) if len(w) else np.zeros(0, np.int64)
-        pairs = np.diff(new, append=len(w))
-        known, first, children = np.unique(w[new], return_index=True, return_counts=True)
+        w, c, pairs = (np.concatenate(x) for x in zip((w[new], c[new], np.diff(new, append=len(w))), common_pairs, strict=True))
+        order = np.lexsort((c, w))
+        w, c, pairs = w[order], c[order], pairs[order].astype(np.int64)
+        known, first, children = np.unique(w, return_index=True, return_counts=True)
         counts = np.add.reduceat(pairs, first) if len(first) else np.zeros(0, np.int64)
         if len(common):
             at = np.minimum(np.searchsorted(common, known), len(common) - 1)
@@ -148,7 +180,7 @@ def shard_scorer(total: int, distinct: int, documents: int, strength: float, com
         gains = np.log10(1 + pairs / (strength * np.repeat(plain, children)))
 
         with tempfile.TemporaryDirectory() as folder:
-            save(folder, known, counts, children, c[new], gains)
+            save(folder, known, counts, children, c, gains)
             trie = NgramTrie(folder)
             distinct_words, back = np.unique(words, return_inverse=True)
             at, there = trie.find(distinct_words)
@@ -199,21 +231,26 @@ def score_documents(docs: DataFrame, held_out, strength: float = 1000.0, key: st
     ``held_out``: a Boolean column; documents where it is true are scored but not learned from.
     """
     source = docs.select(F.col(key).cast("long"), F.col(text).cast("string"), F.coalesce(held_out, F.lit(False)).cast("tinyint").alias("_held"))
-    counts = source.mapInArrow(count_words, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
+    sums = F.sum("n").alias("n"), F.sum("size").alias("size")
+    counts = source.mapInArrow(count_words, "word long, n long, size long").groupBy("word").agg(*sums)
     end = int(END)
-    stats = F.sum("n"), F.count("*"), F.sum(F.when(F.col("word") == end, F.col("n")))
-    # A word that fills an eighth of a shard is common; there can be at most 8 such words for each shard.
+    stats = F.sum("n"), F.count(F.when(F.col("n") > 0, 1)), F.sum(F.when(F.col("word") == end, F.col("n"))), F.sum("size")
+    # A word or pair that fills an eighth of a shard is common; there can be at most 8 such words, and pairs, for each shard.
+    often = F.col("size") > SHARD_TOKENS // 8
     counts.persist()
-    total, distinct, documents = (x or 0 for x in counts.agg(*stats).first())
-    shards = max(1, -(-total // SHARD_TOKENS))
-    top = counts.where(F.col("n") > SHARD_TOKENS // 8).collect() if shards > 1 else []
+    total, distinct, documents, size = (x or 0 for x in counts.agg(*stats).first())
+    shards = max(1, -(-size // SHARD_TOKENS))
+    top = counts.where(often).collect() if shards > 1 else []
     counts.unpersist()
     common = np.array([r["word"] for r in top], np.int64).view(np.uint64)
     order = np.argsort(common)
     common, common_counts = common[order], np.array([r["n"] for r in top], np.int64)[order]
+    top = source.mapInArrow(count_pairs(common), "word long, code long, n long, size long").groupBy("word", "code").agg(*sums).where(often).collect() if top else []
+    word, code, n = (np.array([r[name] for r in top], np.int64) for name in ("word", "code", "n"))
+    pairs = word.view(np.uint64), code.view(np.uint64), n
 
-    packed = source.mapInArrow(deal(shards, common), PACKED)
-    scorer = shard_scorer(total, distinct, documents, strength, common, common_counts)
+    packed = source.mapInArrow(deal(shards, common, pairs[0] ^ pairs[1]), PACKED)
+    scorer = shard_scorer(total, distinct, documents, strength, common, common_counts, pairs)
     parts = packed.groupBy("shard").applyInPandas(scorer, "block long, sums binary, held binary, ids binary, tokens binary")
     found = parts.groupBy("block").applyInPandas(gather, "id long, held_out boolean, n_tokens long, n_known long, base_score double, score double")
     return found.select(F.col("id").alias(key), "held_out", "n_tokens", "n_known", F.lit(total).cast("long").alias("train_tokens"), "base_score", "score")

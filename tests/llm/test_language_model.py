@@ -47,6 +47,32 @@ def test_scores_match_a_model_of_dictionaries(spark, docs, monkeypatch, shard, b
         assert r["score"] == pytest.approx(wanted[r["doc_id"]][5], abs=0.01 * r["n_tokens"])  # eight-bit codes
 
 
+def test_a_very_common_pair_is_spread_over_the_shards(spark, monkeypatch):
+    """Also where it stands in held-out text alone."""
+    monkeypatch.setattr(language_model, "SHARD_TOKENS", 2_000)
+    monkeypatch.setattr(language_model, "BLOCK_TOKENS", 1_500)
+    shard_scorer = language_model.shard_scorer
+
+    def bounded(*settings):
+        run = shard_scorer(*settings)
+
+        def checked(rows):
+            size = sum(len(x) // 2 for x in rows["docs"])
+            assert size <= 4_000, f"{size} tokens in a shard"
+            return run(rows)
+
+        return checked
+
+    monkeypatch.setattr(language_model, "shard_scorer", bounded)
+    rows = [(i, "the " * 300 + prose(i, 40)) for i in range(40)] + [(100, "held " * 5_000)]  # 100 % 7 == 2
+    found = language_model.score_documents(spark.createDataFrame(rows, "doc_id long, text string"), F.col("doc_id") % 7 == 2, strength=20.0).collect()
+    wanted = brute(rows, 20.0)
+    assert len(found) == len(rows)
+    for r in found:
+        assert tuple(r)[1:5] == wanted[r["doc_id"]][:4]
+        assert r["score"] == pytest.approx(wanted[r["doc_id"]][5], abs=0.01 * r["n_tokens"])
+
+
 def test_held_out_text_is_better_predicted_than_by_single_words(spark):
     rows = [(i, prose(i % 40, 80)) for i in range(200)]
     found = language_model.score_documents(spark.createDataFrame(rows, "doc_id long, text string"), F.col("doc_id") % 7 == 2).where("held_out")

@@ -194,8 +194,26 @@ def train(docs: DataFrame, text: str = "text", rows: int = TRAINING_ROWS) -> Tag
     return TagField.fit(np.concatenate([x[0] for x in taken]), np.concatenate([x[1] for x in taken]))
 
 
+#: What may stand before and after a secret in its word without being part of it.
+BEFORE, AFTER = r"""[(\[{<]*["'`]?""", r"""["'`]?[)\]}>,;.]*"""
+ROUND, BETWEEN = re.compile(f"{BEFORE}\n{AFTER}"), re.compile(rf"{AFTER}\s*{BEFORE}")
+
+
+def adds(text: str, start: int, end: int, spans: list[tuple[int, int, str]]) -> bool:
+    """Whether text[start:end] holds more than the sorted ``spans`` and the quotes, brackets and separators round them."""
+    parts, at = [], start
+    for a, b, _ in spans:
+        if a < end and b > at:
+            parts.append(text[at:a])
+            at = b
+    if not parts:
+        return True
+    first, *between = parts
+    return not (ROUND.fullmatch(f"{first}\n{text[at:end]}") and all(map(BETWEEN.fullmatch, between)))
+
+
 def text_spans(text: str, field: TagField, shapes: Shapes) -> list[tuple[int, int, str]]:
-    """(start, end, kind): the patterns' spans, and the field's where they touch none of those."""
+    """(start, end, kind): the patterns' spans, and the field's where they hold more than those."""
     spans = pattern_spans(text)
     words = text.split()
     if not words:
@@ -210,7 +228,7 @@ def text_spans(text: str, field: TagField, shapes: Shapes) -> list[tuple[int, in
             added[-1] = (added[-1][0], end, i)
         else:
             added.append((start, end, i))
-    more = [(a, b, MODEL) for a, b, _ in added if all(b <= start or a >= end for start, end, _ in spans)]
+    more = [(a, b, MODEL) for a, b, _ in added if adds(text, a, b, spans)]
     rank = {kind: i for i, kind in enumerate([*(k[0] for k in KINDS), MODEL])}
     return sorted(spans + more, key=lambda s: (s[0], rank[s[2]]))
 

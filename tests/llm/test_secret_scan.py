@@ -46,6 +46,25 @@ def test_model_finds_what_patterns_miss_and_leaves_prose_alone(spark):
         assert s.text_spans(prose(i, 300), field, shapes) == []
 
 
+def test_a_secret_that_reaches_beyond_its_pattern_is_masked_whole(spark):
+    texts = [f"{prose(i, 30)} password={KEY[i % 9 : 20]}{i} {prose(i + 50, 20)}" for i in range(40)] + [prose(i, 60) for i in range(100, 140)]
+    field = s.train(spark.createDataFrame([(t,) for t in texts], "text string"))
+    before, after = prose(300, 20), prose(301, 20)
+    found = s.text_spans(f"{before} password=abcdef!ghijk99 {after}", field, s.Shapes())
+    start = len(before) + 1
+    assert found == [(start, start + 15, "assign"), (start, start + 23, s.MODEL)]
+    df = spark.createDataFrame([(f"{before} {x} {after}",) for x in ("password=abcdef!ghijk99", "{'password':'abcdef99'},")], "text string")
+    masked = [r[0] for r in df.select(s.redacted(F.col("text"), field)).collect()]
+    assert masked == [f"{before} [secret] {after}", f"{before} {{'[secret]'}}, {after}"]
+
+
+def test_what_a_span_adds_to_others():
+    spans = [(2, 6, "hex"), (3, 8, "hex")]
+    assert not s.adds('("secret"),', 0, 11, [(2, 8, "hex")]) and not s.adds("x secret", 2, 8, spans)
+    assert s.adds("x secret!", 2, 9, spans) and s.adds("x-secret", 0, 8, spans) and s.adds("x secret more", 9, 13, spans)
+    assert s.adds("abcd!efgh", 0, 9, [(0, 4, "hex"), (5, 9, "hex")]) and not s.adds("abcd, efgh", 0, 10, [(0, 4, "hex"), (6, 10, "hex")])
+
+
 def test_spans_and_masked_text(spark, docs, none):
     field = s.train(secret_docs(spark))
     df = spark.createDataFrame([("a token=abcdef b",), (None,), ("",)], "text string")

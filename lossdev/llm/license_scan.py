@@ -3,7 +3,8 @@
 Template markup: ``<<optional>> ... <<end>>`` encloses wording that may be left out, and
 ``<<any N>>`` stands for up to N words of any kind, such as a name or a year. A template
 is compiled into a small automaton over words; it accepts a passage only if all wording
-outside those regions stands there exactly. Case and punctuation don't count.
+outside those regions stands there exactly. Case and punctuation don't count. ``<<or>>``
+parts templates that have one label. The wording is that of the licences' published notices.
 
 Fixed phrases are counted besides. A null or empty text has no words and no labels.
 """
@@ -22,14 +23,30 @@ from lossdev.llm.components import in_small_batches
 #: Label of each fixed phrase.
 PHRASES = {"under the mit license": "mit", "apache license version 2": "apache-2", "cc by nc": "cc-by-nc"}
 
+GNU = "<<optional>> licensed <<end>> under the <<optional>> terms of the <<end>> gnu"
+BY_FSF = "<<optional>> as published by the free software foundation <<end>> <<optional>> either <<end>>"
+CC = "<<optional>> licensed under <<end>> <<optional>> a <<end>> <<optional>> the <<end>> creative commons attribution"
+
 #: Label and template of each notice.
 TEMPLATES = {
     "apache-2": "licensed under the apache license version 2 <<optional>> 0 <<end>> <<optional>> the license <<end>>",
     "mit": "<<optional>> this <<any 3>> is <<end>> <<optional>> released <<end>> <<optional>> licensed <<end>> under the mit license",
     "mit-text": "permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files",
-    "gpl-3": "licensed under the <<optional>> terms of the <<end>> gnu general public license <<optional>> as published by the free software foundation either <<end>> version 3",
-    "cc-by-nc": "licensed under <<optional>> a <<end>> <<optional>> creative commons <<end>> cc by nc <<optional>> 4 0 <<end>>",
+    "gpl-2": f"{GNU} general public license {BY_FSF} version 2 <<or>> {GNU} general public license v2",
+    "gpl-3": f"{GNU} general public license {BY_FSF} version 3 <<or>> {GNU} general public license v3",
+    "lgpl-2": f"{GNU} library general public license {BY_FSF} version 2",
+    "lgpl-2.1": f"{GNU} lesser general public license {BY_FSF} version 2 1",
+    "lgpl-3": f"{GNU} lesser general public license {BY_FSF} version 3",
+    "agpl-3": f"{GNU} affero general public license {BY_FSF} version 3",
+    "mpl-1.1": "subject to the mozilla public license version 1 1",
+    "mpl-2": "subject to the terms of the mozilla public license v 2 0",
+    "epl-2": "under the terms of the eclipse public license <<optional>> v <<end>> 2 0",
+    "isc": "permission to use copy modify and <<optional>> or <<end>> distribute this software for any purpose with or without fee is hereby granted provided that the above copyright notice and this permission notice appear in all copies",
+    "cc-by": f"{CC} <<any 1>> 0 <<or>> {CC} 2 5",
+    "cc-by-sa": f"{CC} sharealike",
+    "cc-by-nc": f"licensed under <<optional>> a <<end>> <<optional>> creative commons <<end>> cc by nc <<optional>> 4 0 <<end>> <<or>> {CC} noncommercial <<or>> {CC} non commercial",
     "bsd": "redistribution and use in source and binary forms with or without modification are permitted provided that",
+    "unlicense": "this is free and unencumbered software released into the public domain",
     "all-rights-reserved": "copyright <<optional>> c <<end>> <<any 8>> all rights reserved",
 }
 
@@ -67,8 +84,8 @@ class TokenAutomaton:
             self.reach[i] = set().union(*(self.reach[j] for j in self.reach[i] if j != i), self.reach[i])
         self.first = {self.step[i] for i in self.reach[0] if i < self.end}
         inside = {i for a, b in skips for i in range(a, b)}
-        #: A word that each accepted passage holds: the longest of the mandatory ones.
-        self.anchor = max((w for i, w in enumerate(self.step) if i not in inside), key=len)
+        #: The words that each accepted passage holds, the longest first.
+        self.needed = sorted({w for i, w in enumerate(self.step) if i not in inside}, key=lambda w: (-len(w), w))
 
     def match(self, words: list[bytes], start: int) -> int:
         """End of the longest accepted passage that begins at ``start``, or ``start`` if none does."""
@@ -84,7 +101,7 @@ class TokenAutomaton:
 
 @lru_cache(maxsize=8)
 def compiled(templates: tuple[tuple[str, str], ...]) -> list[tuple[str, TokenAutomaton]]:
-    return [(label, TokenAutomaton(text)) for label, text in templates]
+    return [(label, TokenAutomaton(part)) for label, text in templates for part in text.split("<<or>>")]
 
 
 def scan_text(text: str | None, phrases: Mapping[str, str], templates: tuple[tuple[str, str], ...]) -> tuple:
@@ -105,7 +122,7 @@ def scan_text(text: str | None, phrases: Mapping[str, str], templates: tuple[tup
     found, covered, reached = set(labels), 0, 0
     spans = []
     for label, automaton in compiled(templates):
-        if automaton.anchor in plain:
+        if all(word in plain for word in automaton.needed):
             for at, word in enumerate(words):
                 if (word in automaton.first or ANY in automaton.first) and (end := automaton.match(words, at)) > at:
                     found.add(label)

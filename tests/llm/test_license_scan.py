@@ -1,5 +1,7 @@
 import re
 
+import pytest
+
 from lossdev.llm import license_scan as s
 
 
@@ -25,6 +27,37 @@ def test_templates_accept_optional_and_replaced_wording_only():
     assert labels("Copyright " + "word " * 9 + "all rights reserved") == ""
 
 
+GNU_NOTICE = """
+# This program is free software{} you can redistribute it and/or modify
+# it under the terms of the GNU {} as published by
+# the Free Software Foundation{} either version {} of the License, or
+# (at your option) any later version."""
+
+
+@pytest.mark.parametrize(("label", "notice"), [
+    ("gpl-3", GNU_NOTICE.format(":", "General Public License", ",", 3)),
+    ("gpl-2", GNU_NOTICE.format(";", "General Public License", ";", 2)),
+    ("gpl-2", "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public License version 2 as published by the Free Software Foundation."),
+    ("lgpl-2", GNU_NOTICE.format(";", "Library General Public License", ";", 2)),
+    ("lgpl-2.1", GNU_NOTICE.format(";", "Lesser General Public License", ";", 2.1)),
+    ("lgpl-3", GNU_NOTICE.format(":", "Lesser General Public License", ",", 3)),
+    ("agpl-3", GNU_NOTICE.format(":", "Affero General Public License", ",", 3)),
+    ("mpl-1.1", 'The contents of this file are subject to the Mozilla Public License Version 1.1 (the "License"); you may not use this file except in compliance with the License.'),
+    ("mpl-2", "This Source Code Form is subject to the terms of the Mozilla Public\n * License, v. 2.0. If a copy of the MPL was not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/."),
+    ("epl-2", "This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0 which is available at https://www.eclipse.org/legal/epl-2.0/"),
+    ("isc", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies."),
+    ("apache-2", 'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with the License.'),
+    ("mit-text", 'Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the "Software"), to deal in the Software without restriction'),
+    ("bsd", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:"),
+    ("cc-by", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
+    ("cc-by-sa", "This work is licensed under a Creative Commons Attribution-ShareAlike 3.0 Unported License."),
+    ("cc-by-nc", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."),
+    ("unlicense", "This is free and unencumbered software released into the public domain."),
+])
+def test_published_notices_get_their_label(label, notice):
+    assert s.scan_text(notice, s.PHRASES, tuple(s.TEMPLATES.items()))[5] == label
+
+
 def test_score_is_the_covered_share_and_empty_tables_work(none):
     assert s.scan_text("one two licensed under the gnu general public license version 3", s.PHRASES, tuple(s.TEMPLATES.items()))[6] == 9 / 11
     assert s.scan_licenses(none).count() == 0

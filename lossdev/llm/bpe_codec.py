@@ -1,12 +1,12 @@
-"""Byte-level BPE encoding through a table of distinct words, and decoding through an id-to-piece join.
+"""Byte-level BPE encoding through each worker's table of distinct words, and decoding through a list of pieces.
 
 The tokenizer never merges across the start of a run of white space, so a text is cut there
 into words (with the white space before them). Each worker keeps a table of the distinct
 words it has met, encodes a word once, and puts the ids back by the words' positions. Nothing
 is shuffled: the table is as large as the worker's own vocabulary, and bounded.
 
-Decoding joins each id to its piece in a table with one row for each id of the tokenizer,
-and reads the joined bytes as UTF-8. A null text is encoded as the empty text; null ids
+Decoding looks each id up in a list with one piece for each id of the tokenizer, and reads
+the pieces' bytes as UTF-8. A null text is encoded as the empty text; null ids
 decode to the empty text.
 """
 

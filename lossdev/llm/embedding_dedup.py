@@ -22,7 +22,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lossdev.llm.components import connected_components, stored
+from lossdev.llm.components import connected_components, spanning, stored
 
 BLOCK_ROWS = 2_000
 
@@ -53,19 +53,6 @@ def hash_tables(tables: int, projections: int, width: float, kind: str):
     return run
 
 
-def spanning(a: np.ndarray, b: np.ndarray, n: int) -> np.ndarray:
-    """For each of n nodes the smallest one that it reaches by the links a-b."""
-    low = np.arange(n)
-    while True:
-        new = low.copy()
-        np.minimum.at(new, a, low[b])
-        np.minimum.at(new, b, low[a])
-        new = new[new]
-        if (new == low).all():
-            return low
-        low = new
-
-
 def bucket_links(threshold: float, tables: int, kind: str):
     """Links inside one bucket, or between two blocks of it: (node, links, root)."""
 

@@ -29,7 +29,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lossdev.llm.components import connected_components, in_small_batches, stored
+from lossdev.llm.components import connected_components, in_small_batches, stored, written
 
 SHINGLE = 5
 BANDS, ROWS, BATCH = 32, 5, 32
@@ -158,7 +158,7 @@ def link_documents(docs: DataFrame, percent: int = 75, miss: float = 1e-4, key:
     members = stored(banded.join(leaders, "bucket").select("leader", "node").distinct())
     wanted = members.select("node").distinct().join(nodes, "node").select("node", "signature", "first.*")
     same = source["id"].eqNullSafe(wanted["id"]) & (source["text_key"] == wanted["text_key"])
-    texts = source.join(wanted, same).select("node", "signature", source["text"])
+    texts = written(source.join(wanted, same).select("node", "signature", source["text"]))
 
     fields = "a long, b long"
     # What concerns large groups meets their members part by part, so that no task joins a whole group.
@@ -185,6 +185,7 @@ def link_documents(docs: DataFrame, percent: int = 75, miss: float = 1e-4, key:
         others = F.explode(F.sequence(F.lit(0), F.col("outer") - 1 + F.when(outside, F.col("inner")).otherwise(0)))
         rest = large.join(main, ["leader", "part"]).select("leader", "node", "component", block.alias("block"), others.alias("other"))
         rest = rest.withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")}).drop("other")
+        links = groups.select(F.col("node").alias("a"), F.col("component").alias("b"))
         groups = connected_components(links.union(rest.join(texts, "node").groupBy(pair).applyInPandas(match, fields)))
 
     joined = prints.select("id", "text_key", "n_shingles", "node").join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))

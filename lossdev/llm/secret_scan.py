@@ -112,13 +112,17 @@ class TagField:
 
     @classmethod
     def fit(cls, windows: np.ndarray, tags: np.ndarray, rounds: int = 300, rate: float = 2.0, decay: float = 1e-3) -> TagField:
-        """Gradient ascent on the likelihood. windows: (sequence, word, feature); tags: (sequence, word)."""
-        emit, step = np.zeros((3 * len(SHAPES) + 3, 3)), np.zeros((3, 3))
+        """Gradient ascent on the likelihood. windows: (sequence, word, feature); tags: (sequence, word). Equal sequences are fitted once, by their number."""
+        usual = np.zeros((3 * len(SHAPES) + 3, 3))
+        usual[: len(SHAPES), 0] = 3  # a word of a shape that no example holds counts as outside
+        emit, step = usual.copy(), np.zeros((3, 3))
         if not len(windows):
-            return cls(emit + [1.0, 0.0, 0.0], step)
+            return cls(emit, step)
         total, length = tags.shape
+        _, first, number = np.unique(np.concatenate([windows.reshape(total, -1), tags], axis=1), axis=0, return_index=True, return_counts=True)
+        windows, tags, number = windows[first], tags[first], number[:, None, None].astype(float)
         true = np.eye(3)[tags]
-        true_step = np.einsum("nta,ntb->ab", true[:, :-1], true[:, 1:])
+        true_step = np.einsum("nta,ntb->ab", true[:, :-1] * number, true[:, 1:])
         for _ in range(rounds):
             scores, moves = np.exp(emit[windows].sum(axis=2)), np.exp(step)
             ahead, back = np.empty_like(scores), np.ones_like(scores)
@@ -134,9 +138,9 @@ class TagField:
             both = ahead[:, :-1, :, None] * moves * (scores * back)[:, 1:, None, :]
             both /= both.sum(axis=(2, 3), keepdims=True)
             slope = np.zeros_like(emit)
-            np.add.at(slope, windows, (true - chance)[:, :, None, :])
-            emit += rate * (slope / total - decay * emit)
-            step += rate * ((true_step - both.sum(axis=(0, 1))) / total - decay * step)
+            np.add.at(slope, windows, (number * (true - chance))[:, :, None, :])
+            emit += rate * (slope / total - decay * (emit - usual))
+            step += rate * ((true_step - (number[..., None] * both).sum(axis=(0, 1))) / total - decay * step)
         return cls(emit, step)
 
     def tags(self, found: np.ndarray) -> np.ndarray:
@@ -166,7 +170,7 @@ def word_places(text: str) -> list[tuple[int, int]]:
 
 
 def examples(text: str) -> tuple[np.ndarray, np.ndarray]:
-    """Windows round the text's finds and round its other unusual words, with tags from the patterns."""
+    """Windows round all of the text's finds and other unusual words, and in its middle, with tags from the patterns."""
     places = word_places(text)
     shapes = np.array([shape(text[a:b]) for a, b in places], np.int64)
     if len(shapes) < WINDOW:
@@ -179,7 +183,7 @@ def examples(text: str) -> tuple[np.ndarray, np.ndarray]:
             tags[inside[0]] = 1
         reached = max(reached, end)
     found = features(shapes)
-    at = {min(max(i - WINDOW // 2, 0), len(places) - WINDOW) for i in [*np.flatnonzero(shapes != 1)[:20], *np.flatnonzero(tags == 1)[:5], len(places) // 2]}
+    at = {min(max(i - WINDOW // 2, 0), len(places) - WINDOW) for i in [*np.flatnonzero((shapes != 1) | (tags == 1)), len(places) // 2]}
     windows = [slice(i, i + WINDOW) for i in sorted(at)]
     return np.stack([found[w] for w in windows]), np.stack([tags[w] for w in windows])
 

@@ -1,7 +1,7 @@
 import numpy as np
 import pytest
 
-from lossdev.llm import embedding_dedup, minhash_dedup
+from lossdev.llm import components, embedding_dedup, minhash_dedup
 from lossdev.llm.components import connected_components
 from tests.llm.conftest import WORDS, prose
 
@@ -14,7 +14,10 @@ def groups(n, links):
     return low
 
 
-def test_components_of_paths_stars_and_loops(spark):
+@pytest.mark.parametrize("part", [1_000_000, 20])
+def test_components_of_paths_stars_and_loops(spark, monkeypatch, part):
+    """Also when the links don't fit into one partition."""
+    monkeypatch.setattr(components, "PART_LINKS", part)
     links = [(i, i + 1) for i in range(0, 30)] + [(40, i) for i in range(41, 60)] + [(70, 71), (71, 72), (72, 70), (80, 80)]
     found = {r["node"]: r["component"] for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
     wanted = groups(90, links)

@@ -26,10 +26,11 @@ def drop_poor_documents(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each near-duplicate group: the one with the smallest id. Repeated rows count as one."""
-    kept = minhash_dedup.link_documents(docs).where("kept").select("doc_id", "text_key").distinct()
-    rows = docs.select(F.struct("*").alias("row"), F.col("doc_id").alias("id"), F.xxhash64("text").alias("key"))
-    found = rows.join(kept, rows["id"].eqNullSafe(kept["doc_id"]) & (rows["key"] == kept["text_key"]), "left_semi")
-    return found.dropDuplicates(["id", "key"]).select("row.*")
+    # One key that is never null serves the join and the removal of repeated rows, so that documents move once.
+    ref = lambda text_key: F.xxhash64("doc_id", F.isnull("doc_id"), text_key).alias("ref")
+    kept = minhash_dedup.link_documents(docs).where("kept").select(ref("text_key")).distinct()
+    rows = docs.select(F.struct("*").alias("row"), ref(F.xxhash64("text")))
+    return rows.join(kept, "ref", "left_semi").dropDuplicates(["ref"]).select("row.*")
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

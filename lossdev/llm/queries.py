@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lossdev.llm import (
     bpe_codec, embedding_dedup, language_model, license_scan, minhash_dedup, quality_rules, secret_scan,
-    sequence_packing, shard_assignment, url_filter,
+    sequence_packing, shard_assignment, url_filter, warc, whitening,
 )
 from lossdev.llm.word_ids import tokenizer_json
+from lossdev.session import ensure_checkpoint_dir
 
 CODEC_FILE = "byte_bpe_50k.json"
 PACKING_FILE = "word_bpe_49k.json"
@@ -93,3 +96,17 @@ def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
 def document_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Near-duplicate group of each document."""
     return minhash_dedup.link_documents(table(spark, folder, "documents")).select("doc_id", "n_shingles", "component_id", "kept")
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Writes the pages as web archives, reads these back and lists each page's record."""
+    archives = warc.write_archives(table(spark, folder, "pages"), f"{ensure_checkpoint_dir(spark)}/archives-{uuid.uuid4()}")
+    key = lambda record: warc.key_of(F.col(record)).cast("long")
+    return warc.read_archives(archives, with_data=False).where("last").select(
+        key("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", key("refers_to").alias("refers_to")
+    )
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Each embedding's coordinates on the four main components. The deviation is null where it exceeds 64 bits."""
+    return whitening.whiten(table(spark, folder, "embeddings")).withColumn("deviation", F.col("deviation").try_cast("long"))

@@ -22,7 +22,7 @@ def with_assumptions(df: DataFrame, by_group: DataFrame) -> DataFrame:
     return df.join(by_group.select("rating_group"), "rating_group", "left_semi")
 
 
-def _links(tri: DataFrame, config: BookConfig) -> DataFrame:
+def link_pairs(tri: DataFrame, config: BookConfig) -> DataFrame:
     """Each cohort's consecutive age pairs (a, a + step) with both values."""
     w = Window.partitionBy(*COHORT).orderBy("dev_age_months")
     return (
@@ -44,7 +44,7 @@ def development_factors(tri: DataFrame, config: BookConfig = DEFAULT) -> DataFra
     """Volume-weighted age-to-age factors: sum of paid at a + step over sum at a,
     across the years of the account and group having both ages."""
     return (
-        _links(tri, config)
+        link_pairs(tri, config)
         .groupBy(*SEGMENT, "age_from", "age_to")
         .agg(F.sum("paid_to").alias("s_to"), F.sum("paid_from").alias("s_from"))
         .select(
@@ -164,7 +164,7 @@ def severity_trend(
 
 def link_ratios(tri: DataFrame, ldfs: DataFrame, config: BookConfig = DEFAULT) -> DataFrame:
     """Each cohort's own age-to-age ratios beside its segment's pooled factor."""
-    own = _links(tri, config).select(
+    own = link_pairs(tri, config).select(
         *COHORT,
         F.col("age_from").cast("int").alias("age_from"),
         F.try_divide(F.col("paid_to").cast("double"), F.col("paid_from").cast("double")).alias("ratio"),

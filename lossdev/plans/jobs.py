@@ -8,6 +8,7 @@ the session's warehouse folder unless an output folder is passed.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 import os
 import uuid
 
@@ -20,7 +21,7 @@ from lossdev.operators.reserving import RESULT_COLUMNS, Scenario
 from lossdev.plans.book import Book, load_assumptions as assumptions_table
 from lossdev.session import warehouse_dir
 from lossdev.sources import schemas
-from lossdev.sources.tables import append_table, read_table, read_written, replace_table
+from lossdev.sources.tables import append_table, publish, read_csv_table, read_table, read_written, write_version
 
 COHORT = ["account_id", "rating_group", "accident_year"]
 
@@ -166,61 +167,56 @@ def as_of_snapshot_tables(spark: SparkSession, folder: str, as_of: dt.date = dt.
 def land_raw_extract(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Land the four raw tables under their declared schemas, replacing the landing
     tables; a NULL amount lands as the empty string. Returns the landed transactions."""
-    dest = _out(spark, out, "landing")
-    for name, schema in schemas.RAW_TABLES.items():
-        df = read_table(spark, folder, name)
+    return _land(spark, {name: read_table(spark, folder, name) for name in schemas.RAW_TABLES}, _out(spark, out, "landing"))
+
+
+def land_csv_extract(spark: SparkSession, extract: str, out: str | None = None) -> DataFrame:
+    """``land_raw_extract`` from CSV files: ``extract`` holds a file, or a folder of files, named after each
+    table and ending in ``.csv``. No row is dropped and no text is changed."""
+    return _land(spark, {name: read_csv_table(spark, os.path.join(extract, f"{name}.csv"), name) for name in schemas.RAW_TABLES}, _out(spark, out, "landing"))
+
+
+def _land(spark: SparkSession, tables: dict[str, DataFrame], dest: str) -> DataFrame:
+    paths = {}
+    for name, df in tables.items():
         if name == "claims_transactions":
             df = df.withColumn("amount", F.coalesce("amount", F.lit("")))
-        replace_table(df.select([F.col(f.name).cast(f.dataType) for f in schema.fields]), dest, name)
-    return spark.read.schema(schemas.CLAIMS_TRANSACTIONS).parquet(os.path.join(dest, "claims_transactions"))
+        paths[name] = write_version(df.select([F.col(f.name).cast(f.dataType) for f in schemas.RAW_TABLES[name].fields]), dest, name)
+    publish(spark, dest, paths)
+    return spark.read.schema(schemas.CLAIMS_TRANSACTIONS).parquet(paths["claims_transactions"])
 
 
 def build_marts(spark: SparkSession, folder: str, out: str | None = None, landed: str | None = None) -> DataFrame:
     """Rebuild every cleaned table and mart from the landed raw tables and replace
-    their stored contents. Returns the stored paid triangle.
+    their stored contents, all at once at the end. Returns the stored paid triangle.
 
     The landed tables are read from ``landed``; without it the raw tables of
     ``folder`` are landed first.
     """
-    dest = _out(spark, out, "marts")
+    dest, paths = _out(spark, out, "marts"), {}
     source = landed
     if source is None:
         source = _out(spark, None, "landing")
         land_raw_extract(spark, folder, source)
-    tables = {n: spark.read.schema(s).parquet(os.path.join(source, n)) for n, s in schemas.RAW_TABLES.items()}
-    b = Book(spark, folder, tables=tables)
-    flagged = b.flagged
-    outputs = {
-        "clean_claims": b.clean_claims,
-        "flag_transactions": flagged,
-        "clean_premium_rates": b.premium_rates,
-    }
-    for name, df in outputs.items():
-        replace_table(df, dest, name)
-    # Downstream tables read the stored ones, so each is computed once.
-    stored = {n: spark.read.parquet(os.path.join(dest, n)) for n in outputs}
-    valid = cleaning.valid_transactions(stored["flag_transactions"])
-    quarantine = cleaning.quarantine_transactions(stored["flag_transactions"])
-    replace_table(valid, dest, "valid_transactions")
-    replace_table(quarantine, dest, "quarantine_transactions")
-    valid = spark.read.parquet(os.path.join(dest, "valid_transactions"))
-    handlers = cleaning.assign_handlers(stored["clean_claims"], b.table("claims_handlers"))
-    second = {
-        "rate_index": marts.rate_index(stored["clean_premium_rates"]),
-        "assign_handlers": handlers,
-        "exception_log": cleaning.exception_log(
-            spark.read.parquet(os.path.join(dest, "quarantine_transactions")),
-            stored["clean_claims"],
-            stored["clean_premium_rates"],
-        ),
-        "accident_year_dim": marts.accident_year_dim(stored["clean_claims"], b.config),
-        "claim_fact": marts.claim_fact(stored["clean_claims"], marts.claim_totals(marts.daily_totals(valid)), handlers, b.config),
-        "transaction_fact": marts.transaction_fact(valid),
-        "paid_triangle": marts.paid_triangle(valid, b.config),
-    }
-    for name, df in second.items():
-        replace_table(df, dest, name)
-    return spark.read.parquet(os.path.join(dest, "paid_triangle"))
+
+    def write(name: str, df: DataFrame) -> DataFrame:
+        """Downstream tables read the written one, so each is computed once."""
+        paths[name] = write_version(df, dest, name)
+        return spark.read.schema(df.schema).parquet(paths[name])
+
+    b = Book(spark, folder, tables={name: read_written(spark, source, name) for name in schemas.RAW_TABLES})
+    claims, flagged, rates = (write(*t) for t in (("clean_claims", b.clean_claims), ("flag_transactions", b.flagged), ("clean_premium_rates", b.premium_rates)))
+    valid = write("valid_transactions", cleaning.valid_transactions(flagged))
+    quarantine = write("quarantine_transactions", cleaning.quarantine_transactions(flagged))
+    handlers = write("assign_handlers", cleaning.assign_handlers(claims, b.table("claims_handlers")))
+    write("rate_index", marts.rate_index(rates))
+    write("exception_log", cleaning.exception_log(quarantine, claims, rates))
+    write("accident_year_dim", marts.accident_year_dim(claims, b.config))
+    write("claim_fact", marts.claim_fact(claims, marts.claim_totals(marts.daily_totals(valid)), handlers, b.config))
+    write("transaction_fact", marts.transaction_fact(valid))
+    triangle_cells = write("paid_triangle", marts.paid_triangle(valid, b.config))
+    publish(spark, dest, paths)
+    return triangle_cells
 
 
 def load_assumptions(spark: SparkSession, folder: str) -> DataFrame:
@@ -459,15 +455,17 @@ def cover_summary(spark: SparkSession, folder: str, method: str | list[str] | No
 # ---------------------------------------------------------------- run history
 
 
-def _history(spark: SparkSession, out: str | None) -> str:
-    return _out(spark, out, "reserving_history")
+def _history(spark: SparkSession, folder: str, out: str | None) -> str:
+    """Where runs are stored: ``out``, or else a folder of the warehouse that belongs to the tables in ``folder`` alone."""
+    book = f"{os.path.basename(folder.rstrip('/'))}-{hashlib.sha256(folder.rstrip('/').encode()).hexdigest()[:16]}"
+    return _out(spark, out, os.path.join("reserving_history", book))
 
 
 def registry(spark: SparkSession, folder: str, history: str | None = None) -> DataFrame:
     """Earlier runs: the given registry plus runs this library appended, with
     promotions from the promotion log applied."""
     reg = read_table(spark, folder, "run_registry")
-    hist = _history(spark, history)
+    hist = _history(spark, folder, history)
     mine = read_written(spark, hist, "dim_reserving_run")
     if mine is not None:
         reg = reg.unionByName(mine.select(*reg.columns))
@@ -505,7 +503,7 @@ def reserving_run(spark: SparkSession, folder: str, source: str = "assumed", tre
     from lossdev.session import ensure_checkpoint_dir
 
     t = when or dt.datetime.now(dt.timezone.utc).replace(microsecond=0)
-    hist = _history(spark, history)
+    hist = _history(spark, folder, history)
     new = runs.run_rows(spark, t, source, label)
     runs.reject_existing(new, registry(spark, folder, hist))
     ensure_checkpoint_dir(spark)
@@ -540,10 +538,9 @@ def reserving_run(spark: SparkSession, folder: str, source: str = "assumed", tre
     return out
 
 
-def read_history(spark: SparkSession, history: str | None, name: str) -> DataFrame | None:
+def read_history(spark: SparkSession, history: str, name: str) -> DataFrame | None:
     """Rows of stored table ``name`` that belong to completed runs, or None when there are none yet."""
-    hist = _history(spark, history)
-    rows, done = read_written(spark, hist, name), read_written(spark, hist, "dim_reserving_run")
+    rows, done = read_written(spark, history, name), read_written(spark, history, "dim_reserving_run")
     if rows is None or done is None:
         return None
     return rows.join(done.select("run_id", "attempt"), ["run_id", "attempt"], "left_semi").drop("attempt")
@@ -553,7 +550,7 @@ def promote_run(spark: SparkSession, folder: str, run_id: str | None = None, his
                 when: dt.datetime | None = None) -> DataFrame:
     """Make ``run_id`` the promoted run by appending to the promotion log; returns
     the registry as it reads afterwards. Defaults to the latest run."""
-    hist = _history(spark, history)
+    hist = _history(spark, folder, history)
     reg = registry(spark, folder, hist)
     rid = run_id if run_id is not None else reg.agg(F.max_by("run_id", "run_timestamp")).first()[0]
     promoted = runs.promote(reg, rid)
@@ -571,7 +568,9 @@ def check_single_promotion(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_totals(spark: SparkSession, folder: str, history: str | None = None) -> DataFrame:
-    return runs.run_totals(reserving_run(spark, folder, source="both", history=history))
+    """Account totals of every completed run in the book's history; where none is stored yet, one run per trend source is made."""
+    stored = read_history(spark, _history(spark, folder, history), "fct_reserve_results")
+    return runs.run_totals(stored if stored is not None else reserving_run(spark, folder, source="both", history=history))
 
 
 # ---------------------------------------------------------------- reports
@@ -656,5 +655,5 @@ def star_slice(spark: SparkSession, folder: str, by: list[str] | None = None, wh
 
 def mart_contract_tests(spark: SparkSession, folder: str, history: str | None = None) -> DataFrame:
     names = ("fct_reserve_results", "fct_reinsurance_valuation", "fct_reserving_run_parameters")
-    stored = {name: read_history(spark, history, name) for name in names}
+    stored = {name: read_history(spark, _history(spark, folder, history), name) for name in names}
     return contracts.run_contract_tests(Book(spark, folder), registry(spark, folder, history), stored)

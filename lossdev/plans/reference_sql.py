@@ -116,7 +116,7 @@ handlers AS (
 )"""
 
 
-def _with(*ctes: str) -> str:
+def with_steps(*ctes: str) -> str:
     return "WITH " + ",".join(ctes) + "\n"
 
 
@@ -146,7 +146,7 @@ FROM claims_transactions WHERE transaction_type IS NOT NULL AND transaction_type
 """
 
 RANGE_CHECKS = (
-    _with(PARSED_CTE)
+    with_steps(PARSED_CTE)
     + """
 SELECT 'earned_premium' AS table_name, 'earned_premium_000' AS column_name,
        account_id || '-' || CAST(accident_year AS VARCHAR) || '-' || rating_group AS key,
@@ -192,7 +192,7 @@ FROM claims_header
 """
 
 PARSE_AMOUNTS = (
-    _with(PARSED_CTE)
+    with_steps(PARSED_CTE)
     + """
 SELECT transaction_id, claim_id, transaction_date, transaction_type, amount_raw, amount_numeric, _loaded_at, _source_file
 FROM parsed
@@ -200,20 +200,20 @@ FROM parsed
 )
 
 RANK_DUPLICATES = (
-    _with(PARSED_CTE)
+    with_steps(PARSED_CTE)
     + """
 SELECT transaction_id, claim_id, transaction_date, transaction_type, amount_raw AS amount, dedup_rank FROM parsed
 """
 )
 
-CLEAN_CLAIMS = _with(CLEAN_CLAIMS_CTE) + "SELECT * FROM clean_claims\n"
+CLEAN_CLAIMS = with_steps(CLEAN_CLAIMS_CTE) + "SELECT * FROM clean_claims\n"
 
-FLAG_TRANSACTIONS = _with(CLEAN_CLAIMS_CTE, PARSED_CTE, FLAGGED_CTE) + "SELECT * FROM flagged\n"
+FLAG_TRANSACTIONS = with_steps(CLEAN_CLAIMS_CTE, PARSED_CTE, FLAGGED_CTE) + "SELECT * FROM flagged\n"
 
-VALID_TRANSACTIONS = _with(CLEAN_CLAIMS_CTE, PARSED_CTE, FLAGGED_CTE) + "SELECT * FROM valid\n"
+VALID_TRANSACTIONS = with_steps(CLEAN_CLAIMS_CTE, PARSED_CTE, FLAGGED_CTE) + "SELECT * FROM valid\n"
 
 QUARANTINE_TRANSACTIONS = (
-    _with(CLEAN_CLAIMS_CTE, PARSED_CTE, FLAGGED_CTE)
+    with_steps(CLEAN_CLAIMS_CTE, PARSED_CTE, FLAGGED_CTE)
     + """
 SELECT transaction_id, claim_id, transaction_date, transaction_type, amount_raw, rules_triggered,
        rules_triggered[1] AS rule_name
@@ -267,12 +267,12 @@ rate_index AS (
   FROM premium_rates
 )"""
 
-CLEAN_PREMIUM_RATES = _with(PREMIUM_RATES_CTE) + "SELECT * FROM premium_rates\n"
+CLEAN_PREMIUM_RATES = with_steps(PREMIUM_RATES_CTE) + "SELECT * FROM premium_rates\n"
 
-ASSIGN_HANDLERS = _with(CLEAN_CLAIMS_CTE, HANDLERS_CTE) + "SELECT claim_id, handler_id FROM handlers\n"
+ASSIGN_HANDLERS = with_steps(CLEAN_CLAIMS_CTE, HANDLERS_CTE) + "SELECT claim_id, handler_id FROM handlers\n"
 
 CLAIM_PAID = (
-    _with(CLEAN_CLAIMS_CTE, PARSED_CTE, FLAGGED_CTE)
+    with_steps(CLEAN_CLAIMS_CTE, PARSED_CTE, FLAGGED_CTE)
     + """
 SELECT claim_id, CAST(sum(amount) AS DECIMAL(28,2)) AS cumulative_paid, count(*) AS payment_count
 FROM valid WHERE transaction_type = 'Payment' GROUP BY claim_id
@@ -287,7 +287,7 @@ latest_cre AS (
     FROM valid WHERE transaction_type = 'CaseReserveEstimate') WHERE rn = 1
 )"""
 
-LATEST_CASE_RESERVE = _with(CLEAN_CLAIMS_CTE, PARSED_CTE, FLAGGED_CTE, LATEST_CASE_RESERVE_CTE) + "SELECT * FROM latest_cre\n"
+LATEST_CASE_RESERVE = with_steps(CLEAN_CLAIMS_CTE, PARSED_CTE, FLAGGED_CTE, LATEST_CASE_RESERVE_CTE) + "SELECT * FROM latest_cre\n"
 
 CLAIM_FACT_CTE = """
 paid AS (
@@ -308,12 +308,12 @@ claim_fact AS (
 )"""
 
 CLAIM_FACT = (
-    _with(CLEAN_CLAIMS_CTE, PARSED_CTE, FLAGGED_CTE, LATEST_CASE_RESERVE_CTE, HANDLERS_CTE, CLAIM_FACT_CTE)
+    with_steps(CLEAN_CLAIMS_CTE, PARSED_CTE, FLAGGED_CTE, LATEST_CASE_RESERVE_CTE, HANDLERS_CTE, CLAIM_FACT_CTE)
     + "SELECT * FROM claim_fact\n"
 )
 
 CLAIM_DURATIONS = (
-    _with(CLEAN_CLAIMS_CTE, PARSED_CTE, FLAGGED_CTE, LATEST_CASE_RESERVE_CTE, HANDLERS_CTE, CLAIM_FACT_CTE)
+    with_steps(CLEAN_CLAIMS_CTE, PARSED_CTE, FLAGGED_CTE, LATEST_CASE_RESERVE_CTE, HANDLERS_CTE, CLAIM_FACT_CTE)
     + f"""
 SELECT claim_id, account_id, rating_group, status,
        CAST(CASE WHEN status = 'Closed' THEN datediff('day', report_date, close_date) END AS INTEGER) AS time_to_settle_days,
@@ -322,17 +322,17 @@ FROM claim_fact
 """
 )
 
-TRANSACTION_FACT = _with(CLEAN_CLAIMS_CTE, PARSED_CTE, FLAGGED_CTE) + "SELECT * FROM valid\n"
+TRANSACTION_FACT = with_steps(CLEAN_CLAIMS_CTE, PARSED_CTE, FLAGGED_CTE) + "SELECT * FROM valid\n"
 
-PAID_TRIANGLE = _with(CLEAN_CLAIMS_CTE, PARSED_CTE, FLAGGED_CTE, TRIANGLE_CTE) + "SELECT * FROM paid_triangle\n"
+PAID_TRIANGLE = with_steps(CLEAN_CLAIMS_CTE, PARSED_CTE, FLAGGED_CTE, TRIANGLE_CTE) + "SELECT * FROM paid_triangle\n"
 
 ACCIDENT_YEAR_DIM = (
-    _with(CLEAN_CLAIMS_CTE)
+    with_steps(CLEAN_CLAIMS_CTE)
     + "SELECT DISTINCT accident_year, (2025 - accident_year + 1) >= 6 AS is_mature FROM clean_claims\n"
 )
 
 LATEST_DIAGONAL = (
-    _with(CLEAN_CLAIMS_CTE, PARSED_CTE, FLAGGED_CTE, TRIANGLE_CTE)
+    with_steps(CLEAN_CLAIMS_CTE, PARSED_CTE, FLAGGED_CTE, TRIANGLE_CTE)
     + """
 SELECT account_id, rating_group, accident_year, max(dev_age_months) AS latest_dev_age_months,
        arg_max(cumulative_paid, dev_age_months) AS paid_to_date
@@ -341,7 +341,7 @@ FROM assumed_triangle GROUP BY ALL
 )
 
 DEVELOPMENT_FACTORS = (
-    _with(CLEAN_CLAIMS_CTE, PARSED_CTE, FLAGGED_CTE, TRIANGLE_CTE)
+    with_steps(CLEAN_CLAIMS_CTE, PARSED_CTE, FLAGGED_CTE, TRIANGLE_CTE)
     + """
 SELECT a.account_id, a.rating_group, a.dev_age_months AS age_from, b.dev_age_months AS age_to,
        CAST(sum(b.cumulative_paid) AS DOUBLE) / CAST(sum(a.cumulative_paid) AS DOUBLE) AS ldf
@@ -353,7 +353,7 @@ GROUP BY ALL
 )
 
 MATURE_YEARS = (
-    _with(CLEAN_CLAIMS_CTE, PARSED_CTE, FLAGGED_CTE, TRIANGLE_CTE)
+    with_steps(CLEAN_CLAIMS_CTE, PARSED_CTE, FLAGGED_CTE, TRIANGLE_CTE)
     + """
 SELECT account_id, accident_year FROM (
   SELECT account_id, accident_year, dense_rank() OVER (PARTITION BY account_id ORDER BY accident_year) AS r
@@ -390,7 +390,7 @@ FROM run_registry WHERE coalesce(is_promoted, false)
 """
 
 TRIANGLE_MATRIX = (
-    _with(CLEAN_CLAIMS_CTE, PARSED_CTE, FLAGGED_CTE, TRIANGLE_CTE)
+    with_steps(CLEAN_CLAIMS_CTE, PARSED_CTE, FLAGGED_CTE, TRIANGLE_CTE)
     + """
 SELECT account_id, rating_group, accident_year,
        max(cumulative_paid) FILTER (WHERE dev_age_months = 12) AS cum_12,
@@ -405,7 +405,7 @@ FROM assumed_triangle GROUP BY ALL
 )
 
 HANDLER_WORKLOAD = (
-    _with(CLEAN_CLAIMS_CTE, PARSED_CTE, FLAGGED_CTE, LATEST_CASE_RESERVE_CTE, HANDLERS_CTE, CLAIM_FACT_CTE)
+    with_steps(CLEAN_CLAIMS_CTE, PARSED_CTE, FLAGGED_CTE, LATEST_CASE_RESERVE_CTE, HANDLERS_CTE, CLAIM_FACT_CTE)
     + """
 SELECT f.handler_id, h.name, f.rating_group, count(*) AS claim_count,
        CAST(sum(f.cumulative_paid) AS DECIMAL(38,2)) AS total_paid
@@ -414,10 +414,10 @@ WHERE f.handler_id IS NOT NULL GROUP BY ALL ORDER BY claim_count DESC, f.handler
 """
 )
 
-RATE_INDEX = _with(PREMIUM_RATES_CTE) + "SELECT * FROM rate_index\n"
+RATE_INDEX = with_steps(PREMIUM_RATES_CTE) + "SELECT * FROM rate_index\n"
 
 ON_LEVEL_PREMIUM = (
-    _with(PREMIUM_RATES_CTE)
+    with_steps(PREMIUM_RATES_CTE)
     + """
 SELECT account_id, rating_group, accident_year,
        CASE WHEN earned_premium_000 IS NOT NULL THEN latest / cumulative_rate_index END AS olf,
@@ -429,7 +429,7 @@ FROM (SELECT *, max(CASE WHEN accident_year = 2025 THEN cumulative_rate_index EN
 )
 
 PREMIUM_AND_EXPENSE = (
-    _with(PREMIUM_RATES_CTE)
+    with_steps(PREMIUM_RATES_CTE)
     + """
 SELECT p.account_id, p.accident_year, sum(CAST(p.earned_premium_000 AS DOUBLE) * 1000) AS total_earned_premium,
        sum(CAST(p.earned_premium_000 AS DOUBLE) * 1000 * g.expense_ratio) AS total_expense_booked
@@ -441,7 +441,7 @@ GROUP BY p.account_id, p.accident_year
 _FACT_CTES = (CLEAN_CLAIMS_CTE, PARSED_CTE, FLAGGED_CTE, LATEST_CASE_RESERVE_CTE, HANDLERS_CTE, CLAIM_FACT_CTE)
 
 OPEN_CLAIM_AGING = (
-    _with(*_FACT_CTES)
+    with_steps(*_FACT_CTES)
     + """
 SELECT account_id, rating_group, open_0_3, open_3_6, open_6_12, open_12_plus,
        CAST(open_0_3 AS DOUBLE) / nullif(t, 0) AS share_0_3, CAST(open_3_6 AS DOUBLE) / nullif(t, 0) AS share_3_6,
@@ -459,7 +459,7 @@ FROM (
 )
 
 CLAIM_KPIS = (
-    _with(*_FACT_CTES)
+    with_steps(*_FACT_CTES)
     + f"""
 SELECT account_id, rating_group, count(*) AS claim_count,
        sum(CAST(cumulative_paid AS DOUBLE)) / count(*) AS average_severity,

@@ -10,6 +10,7 @@ from pyspark.sql.types import (
     DecimalType,
     DoubleType,
     IntegerType,
+    LongType,
     StringType,
     StructField,
     StructType,
@@ -113,6 +114,43 @@ RUN_REGISTRY = _schema(
     lineage=False,
 )
 
+# What earlier runs stored, and the decisions that made one of them the official run.
+STORED_RESULTS = _schema(
+    ("run_id", StringType()),
+    ("account_id", StringType()),
+    ("rating_group", StringType()),
+    ("accident_year", IntegerType()),
+    ("method", StringType()),
+    ("scenario", StringType()),
+    *[(name, DoubleType()) for name in ("paid_to_date", "ultimate", "reserve", "loss_ratio", "expense_ratio", "combined_ratio")],
+    lineage=False,
+)
+
+STORED_VALUATIONS = _schema(
+    ("run_id", StringType()),
+    ("account_id", StringType()),
+    ("booked_method", StringType()),
+    ("scenario", StringType()),
+    *[
+        (name, DoubleType())
+        for name in (
+            "inflation_shock", "stressed_reserve", "booked_reserve", "attachment", "exhaustion", "adc_limit", "premium", "recovery", "net_benefit",
+        )
+    ],
+    lineage=False,
+)
+
+STORED_PARAMETERS = _schema(
+    ("run_id", StringType()),
+    ("parameter_name", StringType()),
+    ("account_id", StringType()),
+    ("rating_group", StringType()),
+    ("value", DoubleType()),
+    lineage=False,
+)
+
+PROMOTION_LOG = _schema(("promotion_seq", LongType()), ("run_id", StringType()), ("promoted_at", TimestampType()), lineage=False)
+
 # The four raw extract tables, by name.
 RAW_TABLES = {
     "claims_header": CLAIMS_HEADER,
@@ -130,4 +168,8 @@ ALL_TABLES = {
     "rating_groups": RATING_GROUPS,
     "development_ages": DEVELOPMENT_AGES,
     "run_registry": RUN_REGISTRY,
+    "stored_results": STORED_RESULTS,
+    "stored_valuations": STORED_VALUATIONS,
+    "stored_parameters": STORED_PARAMETERS,
+    "promotion_log": PROMOTION_LOG,
 }

@@ -2,12 +2,14 @@
 
 Tables are folders of Parquet named after the table, read with their declared
 schema so that a missing column fails loudly and types never drift. Writes
-either replace a table or append to it, partitioned by run for run history.
+either replace a table, by a new version beside the old one, or append to it.
 """
 
 from __future__ import annotations
 
 import os
+import time
+import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
@@ -35,33 +37,50 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return found if found is not None else reader.parquet(os.path.join(folder, name))
 
 
-def read_csv_table(spark: SparkSession, path: str, name: str, rename: dict[str, str] | None = None) -> DataFrame:
-    """Land a CSV extract file unchanged under the declared schema of ``name``.
+def read_csv_table(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """A CSV extract of raw table ``name`` with every text as it stands in the file.
 
-    Values stay text where the schema says text, so placeholders such as
-    ``N/A`` or ``-`` survive. The load time and the file name are stamped on
-    each row, as the landing lineage columns.
+    Quoted line breaks, doubled quotes, outer blanks and placeholders such as ``N/A`` survive. A quoted empty
+    field is an empty text, a field with nothing in it is null. The header's names must be the declared ones, in
+    order. The load time and the file's name are stamped on each row. As a line break may stand in a text, a file
+    can't be cut: each is read by one task, so a large extract should come in many files.
     """
     schema = schemas.RAW_TABLES[name]
     data_fields = [f for f in schema.fields if not f.name.startswith("_")]
-    reader = spark.read.option("header", True).option("mode", "PERMISSIVE")
-    df = reader.schema(type(schema)(data_fields)).csv(path)
-    if rename:
-        df = df.withColumnsRenamed(rename)
-    return df.select(
+    reader = spark.read.schema(type(schema)(data_fields)).options(
+        header=True, enforceSchema=False, multiLine=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
+    )
+    return reader.csv(path).select(
         *[F.col(f.name) for f in data_fields],
         F.current_timestamp().alias("_loaded_at"),
         F.col("_metadata.file_name").alias("_source_file"),
     )
 
 
-def replace_table(df: DataFrame, folder: str, name: str, partition_by: list[str] | None = None) -> str:
-    """Replace the contents of table ``name`` in ``folder``; returns its path."""
-    path = os.path.join(folder, name)
-    writer = df.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+VERSIONS = "current_versions"
+
+
+def write_version(df: DataFrame, folder: str, name: str) -> str:
+    """Write new contents of table ``name`` beside those that readers see; returns the path for ``publish``."""
+    path = os.path.join(folder, "versions", name, str(uuid.uuid4()))
+    df.write.parquet(path)
+    return path
+
+
+def publish(spark: SparkSession, folder: str, paths: dict[str, str]) -> None:
+    """Let readers of ``folder`` see the given contents of each table, all of them from the same moment.
+
+    One small file that appears as a whole makes the switch, so a job that stops before it leaves the old tables as
+    they were. Earlier versions stay for whoever still reads them; removing them is left to the store's retention rules.
+    """
+    rows = [(name, os.path.relpath(path, folder), time.time_ns()) for name, path in paths.items()]
+    append_table(spark.createDataFrame(rows, "name string, path string, published long").coalesce(1), folder, VERSIONS)
+
+
+def replace_table(df: DataFrame, folder: str, name: str) -> str:
+    """Replace the contents of table ``name`` in ``folder``; returns their path. Readers see the old or the new ones."""
+    path = write_version(df, folder, name)
+    publish(df.sparkSession, folder, {name: path})
     return path
 
 
@@ -76,5 +95,7 @@ def append_table(df: DataFrame, folder: str, name: str, partition_by: list[str]
 
 
 def read_written(spark: SparkSession, folder: str, name: str) -> DataFrame | None:
-    """Read a table this library wrote, or None when it was never written."""
-    return scan_if_present(spark.read, os.path.join(folder, name))
+    """Read a table this library wrote, in its latest published version, or None when it was never written."""
+    versions = scan_if_present(spark.read, os.path.join(folder, VERSIONS))
+    latest = versions and versions.where(F.col("name") == name).agg(F.max_by("path", "published")).first()[0]
+    return scan_if_present(spark.read, os.path.join(folder, latest or name))

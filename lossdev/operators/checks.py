@@ -208,8 +208,11 @@ def failed_checks(df: DataFrame, table: str, key: Column, checks: dict[str, Colu
 
 
 def flagged_keys(raw_claims: DataFrame, raw_txns: DataFrame, raw_premium: DataFrame, raw_rates: DataFrame,
-                 config: BookConfig = DEFAULT) -> DataFrame:
-    """The side table of (check, table_name, key) for every failing row of the fifteen raw checks."""
+                 config: BookConfig = DEFAULT, duplicates: bool = True) -> DataFrame:
+    """The side table of (check, table_name, key) for every failing row of the fifteen raw checks.
+
+    ``duplicates``: list the members of duplicate groups too, for which all transactions are grouped and joined.
+    """
 
     def outside(column: str, allowed: tuple[str, ...]) -> Column:
         return ~F.col(column).isin(*allowed)
@@ -239,7 +242,7 @@ def flagged_keys(raw_claims: DataFrame, raw_txns: DataFrame, raw_premium: DataFr
         failed_checks(raw_premium, PREMIUM, key_of_cell(), premium),
         failed_checks(raw_rates, RATES, key_of_cell(), rates),
         failed_checks(raw_txns.join(known, "claim_id", "left"), TXNS, txn, txns),
-        failed_checks(duplicate_members(raw_txns), TXNS, txn, {"no_duplicate_transactions": F.lit(True)}),
+        *([failed_checks(duplicate_members(raw_txns), TXNS, txn, {"no_duplicate_transactions": F.lit(True)})] if duplicates else []),
         failed_checks(payment_log_outliers(raw_txns, raw_claims, config), TXNS, txn, {"payment_log_zscore_bounded": F.col("flagged")}),
     ]
     return reduce(DataFrame.unionByName, parts)
@@ -251,8 +254,8 @@ def run_check_suite(raw_claims: DataFrame, raw_txns: DataFrame, raw_premium: Dat
 
     The duplicate check counts groups, the others rows.
     """
-    keys = flagged_keys(raw_claims, raw_txns, raw_premium, raw_rates, config)
-    counts = keys.where("check != 'no_duplicate_transactions'").groupBy("check").agg(F.count("*").alias("failing"))
+    keys = flagged_keys(raw_claims, raw_txns, raw_premium, raw_rates, config, duplicates=False)
+    counts = keys.groupBy("check").agg(F.count("*").alias("failing"))
     groups = check_unique(raw_txns, DUPLICATE_KEY).agg(F.count("*").alias("failing"))
     counts = counts.unionByName(groups.withColumn("check", F.lit("no_duplicate_transactions")))
     names = [F.struct(F.lit(c).alias("check"), F.lit(CHECK_TABLES[c]).alias("table_name"), F.lit(t).alias("issue_type")) for c, t in CHECK_ISSUE_TYPES.items()]

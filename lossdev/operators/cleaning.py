@@ -162,16 +162,41 @@ def parse_amounts(raw_txns: DataFrame, config: BookConfig = DEFAULT) -> DataFram
 DUPLICATE_KEY = ["claim_id", "transaction_date", "transaction_type", "amount"]
 
 
+# From this many transactions on, very large groups of copies are looked for, and ranked in so many ranges.
+SPLIT_ROWS = 1_000_000
+RANGES = 64
+# A group with this share of all rows is surely found; there are at most 1 / share groups to split.
+LARGE_SHARE = 1e-3
+
+
 def rank_duplicates(raw_txns: DataFrame, amount_col: str = "amount") -> DataFrame:
     """Add ``dedup_rank``: position by transaction_id among rows with equal claim,
     date, type and amount text (NULLs equal). Rank 1 is the original.
 
     The window is partitioned on all four columns, so one claim with very many
-    transactions is still spread over many tasks by date and amount.
+    transactions is still spread over many tasks by date and amount. A large group
+    of copies is dealt into ranges of transaction ids: each is ranked on its own,
+    after the number of rows in the ranges before it. Rows that repeat the
+    transaction id as well share a range.
     """
     key = ["claim_id", "transaction_date", "transaction_type", amount_col]
-    w = Window.partitionBy(*key).orderBy("transaction_id")
-    return raw_txns.withColumn("dedup_rank", F.row_number().over(w))
+    rank = lambda *more: F.row_number().over(Window.partitionBy(*key, *more).orderBy("transaction_id"))
+    if raw_txns.count() < SPLIT_ROWS:
+        return raw_txns.withColumn("dedup_rank", rank())
+    code = F.xxhash64(*key)
+    large = code.isin(*raw_txns.select(code.alias("code")).freqItems(["code"], LARGE_SHARE).first()[0])
+    rows = raw_txns.where(large)
+    # Ids with the smallest hashes are an even draw; where the ranges are cut affects the load of tasks, not the ranks.
+    drawn = sorted(r[0] for r in rows.where("transaction_id is not null").select("transaction_id").orderBy(F.xxhash64("transaction_id")).limit(32 * RANGES).collect())
+    cuts = F.array(*[F.lit(i) for i in sorted(set(drawn[::32]))]).cast("array<string>")
+    part = F.when(large, F.size(F.filter(cuts, lambda cut: cut < F.col("transaction_id")))).otherwise(0).alias("_range")
+    before = F.sum("count").over(Window.partitionBy(*key).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1))
+    sizes = rows.groupBy(*key, part).count().select(*[F.col(k).alias(f"_{k}") for k in key], F.col("_range").alias("_at"), before.alias("_before"))
+    ranked = raw_txns.select("*", part).withColumn("dedup_rank", rank("_range"))
+    same = [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in key]
+    # At most RANGES / LARGE_SHARE short rows.
+    ranked = ranked.join(F.broadcast(sizes), [*same, F.col("_range") == F.col("_at")], "left")
+    return ranked.select(*raw_txns.columns, (F.col("dedup_rank") + F.coalesce("_before", F.lit(0))).alias("dedup_rank"))
 
 
 def not_a_real_payment():
@@ -253,9 +278,9 @@ def first_copies(raw_txns: DataFrame, config: BookConfig = DEFAULT) -> DataFrame
     return copies.agg(first.getField("transaction_id").alias("transaction_id")).withColumnRenamed("amount_numeric", "amount").drop("amount_raw")
 
 
-def since_report(dated: DataFrame, claims: DataFrame) -> DataFrame:
-    """Rows of known claims whose ``transaction_date`` isn't before the claim's report date."""
-    joined = dated.join(claims.select("claim_id", "report_date"), "claim_id")
+def since_report(dated: DataFrame, claims: DataFrame, *columns: str) -> DataFrame:
+    """Rows of known claims whose ``transaction_date`` isn't before the claim's report date, with the claim's ``columns``."""
+    joined = dated.join(claims.select("claim_id", "report_date", *columns), "claim_id")
     return joined.where(F.coalesce(F.col("transaction_date") >= F.col("report_date"), F.lit(True))).drop("report_date")
 
 
@@ -327,12 +352,17 @@ def handler_pools(handlers: DataFrame) -> DataFrame:
     )
 
 
+def handler_of_pool():
+    """The handler of a claim, by a stable MD5 hash of its id, from its group's ``pool``; NULL without a pool."""
+    return F.element_at("pool", md5_bucket("claim_id", F.size("pool")) + 1)
+
+
 def assign_handlers(claims: DataFrame, handlers: DataFrame) -> DataFrame:
     """A handler per classified claim, picked from its group's pool by a stable
     MD5 hash of the claim id. Groups without a pool get no row."""
     pools = handler_pools(handlers)
     return claims.select("claim_id", "rating_group").join(pools, "rating_group", "inner").select(
-        "claim_id", F.element_at("pool", md5_bucket("claim_id", F.size("pool")) + 1).alias("handler_id")
+        "claim_id", handler_of_pool().alias("handler_id")
     )
 
 

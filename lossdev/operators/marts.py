@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from lossdev.config import DEFAULT, BookConfig
 from lossdev.functions.columns import date_lit, whole_months
+from lossdev.operators.cleaning import handler_of_pool
 from lossdev.sources.schemas import MONEY, MONEY_SUM
 
 COHORT = ["account_id", "rating_group", "accident_year"]
@@ -27,6 +28,11 @@ def daily_totals(txns: DataFrame) -> DataFrame:
     )
 
 
+def daily_payments(days: DataFrame) -> DataFrame:
+    """What was paid on each claim and day, in the form of single payments."""
+    return days.where("payments > 0").select(*COHORT, "transaction_date", F.lit("Payment").alias("transaction_type"), F.col("paid").alias("amount"))
+
+
 def claim_totals(days: DataFrame) -> DataFrame:
     """Paid to date, payment count and latest case reserve per claim: the latest
     date counts, then the greatest transaction id, then the larger amount."""
@@ -47,10 +53,11 @@ def latest_case_reserve(totals: DataFrame) -> DataFrame:
     return totals.where("latest_case_reserve is not null").select("claim_id", "latest_case_reserve")
 
 
-def claim_fact(claims: DataFrame, totals: DataFrame, handlers: DataFrame, config: BookConfig = DEFAULT) -> DataFrame:
+def claim_fact(claims: DataFrame, totals: DataFrame, pools: DataFrame, config: BookConfig = DEFAULT) -> DataFrame:
     """One row per clean claim with paid, payment count, latest case reserve,
-    whole months from accident to valuation and the assigned handler."""
-    j = claims.join(totals, "claim_id", "left").join(handlers, "claim_id", "left")
+    whole months from accident to valuation and the assigned handler, picked from
+    the ``pools`` of the rating groups."""
+    j = claims.join(totals, "claim_id", "left").join(pools, "rating_group", "left")
     v = date_lit(config.valuation_date)
     return j.select(
         "claim_id",
@@ -67,7 +74,7 @@ def claim_fact(claims: DataFrame, totals: DataFrame, handlers: DataFrame, config
         F.coalesce("payment_count", F.lit(0)).cast("bigint").alias("payment_count"),
         F.coalesce("latest_case_reserve", F.lit(0)).cast(MONEY).alias("latest_case_reserve"),
         whole_months("accident_date", v).alias("dev_age_months_at_valuation"),
-        "handler_id",
+        handler_of_pool().alias("handler_id"),
     )
 
 
@@ -151,12 +158,12 @@ def calendar(date: str) -> dict[str, Column]:
     }
 
 
-def date_dim(claim_fact_df: DataFrame, txn_fact: DataFrame) -> DataFrame:
+def date_dim(claims: DataFrame, dated: DataFrame) -> DataFrame:
     """A daily calendar over the whole years that any claim or transaction date spans."""
-    years = claim_fact_df.select(
+    years = claims.select(
         F.least("accident_date", "report_date", "close_date").alias("lo"),
         F.greatest("accident_date", "report_date", "close_date").alias("hi"),
-    ).unionByName(txn_fact.select(F.col("transaction_date").alias("lo"), F.col("transaction_date").alias("hi")))
+    ).unionByName(dated.select(F.col("transaction_date").alias("lo"), F.col("transaction_date").alias("hi")))
     bounds = years.agg(F.year(F.min("lo")).alias("y0"), F.year(F.max("hi")).alias("y1")).where(
         F.col("y0").isNotNull()
     )
@@ -168,16 +175,14 @@ def date_dim(claim_fact_df: DataFrame, txn_fact: DataFrame) -> DataFrame:
     return days.select("Date", *[value.alias(name) for name, value in calendar("Date").items()])
 
 
-def claim_durations(claim_fact_df: DataFrame, config: BookConfig = DEFAULT) -> DataFrame:
+def durations(config: BookConfig = DEFAULT) -> dict[str, Column]:
     """Days to settle a closed claim; age in days of an open claim at valuation."""
-    v = date_lit(config.valuation_date)
-    return claim_fact_df.select(
-        "claim_id",
-        "account_id",
-        "rating_group",
-        "status",
-        F.when(F.col("status") == "Closed", F.datediff("close_date", "report_date")).cast("int").alias(
-            "time_to_settle_days"
-        ),
-        F.when(F.col("status") == "Open", F.datediff(v, "report_date")).cast("int").alias("open_claim_age_days"),
-    )
+    return {
+        "time_to_settle_days": F.when(F.col("status") == "Closed", F.datediff("close_date", "report_date")).cast("int"),
+        "open_claim_age_days": F.when(F.col("status") == "Open", F.datediff(date_lit(config.valuation_date), "report_date")).cast("int"),
+    }
+
+
+def claim_durations(claims: DataFrame, config: BookConfig = DEFAULT) -> DataFrame:
+    """The durations of each clean claim."""
+    return claims.select("claim_id", "account_id", "rating_group", "status", *[value.alias(name) for name, value in durations(config).items()])

@@ -49,7 +49,8 @@ def reserve_standard_error(tri: DataFrame, diagonal: DataFrame, ldfs: DataFrame,
     A factor or variance that is missing on the way to the last age makes null what rests on it.
     """
     last, step = config.last_age, config.age_step
-    start = F.struct(F.col("paid_to_date").cast("double").alias("paid"), F.lit(0.0).alias("spread"))
+    paid = F.col("paid_to_date").cast("double")
+    start = F.struct(paid.alias("paid"), (paid * 0).alias("spread"))  # a plain 0 would make the sum's type one without nulls
 
     def move(state: Column, age: Column) -> Column:
         at = F.try_element_at("ages", age)

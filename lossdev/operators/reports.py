@@ -167,13 +167,19 @@ DENSITY_SCHEMA = StructType(
 )
 
 
+# Days that one task smooths at a time, and the bandwidths beyond which the kernel is 0 in double precision.
+PIECE_DAYS = 4_096
+REACH = 39
+
+
 def duration_density(durations: DataFrame) -> DataFrame:
     """Kernel density of settle times and open ages per measure, account and group.
 
     Bandwidth is the normal-reference rule ``1.06 * min(sd, iqr / 1.34) * n^-0.2``
     (sd alone when that is 0; no rows when it is still 0 or undefined). Values
-    are reduced to a per-day histogram in Spark first; each group's histogram
-    (at most one row per distinct day) is then convolved in one task.
+    are reduced to a per-day histogram in Spark first. The days from the smallest to
+    the largest value are cut into pieces, and each piece gets the part of the histogram
+    that reaches it, so a single odd date costs its empty days and no more.
     """
     values = durations.select(
         "account_id",
@@ -189,38 +195,32 @@ def duration_density(durations: DataFrame) -> DataFrame:
         F.count("*").alias("n"),
         F.stddev_samp("x").alias("sd"),
         F.percentile("x", [0.25, 0.75]).alias("q"),
+        F.min("x").alias("low"),
+        F.max("x").alias("high"),
     )
     iqr = F.col("q")[1] - F.col("q")[0]
     spread = F.least(F.col("sd"), iqr / 1.34)
     spread = F.when(spread == 0, F.col("sd")).otherwise(spread)
     h = 1.06 * spread * F.pow(F.col("n").cast("double"), F.lit(-0.2))
-    bw = stats.select(*DENSITY_KEY, "n", h.alias("h")).where(F.col("h").isNotNull() & (F.col("h") > 0) & ~F.isnan("h"))
+    bw = stats.select(*DENSITY_KEY, "n", h.alias("h"), "low", "high").where(F.col("h").isNotNull() & (F.col("h") > 0) & ~F.isnan("h"))
     hist = values.groupBy(*DENSITY_KEY, "x").agg(F.count("*").alias("c"))
 
+    piece = lambda day: F.floor(day / PIECE_DAYS)
+    pieces = lambda first, last: F.explode(F.sequence(piece(first), piece(last))).alias("piece")
+    reach = F.ceil(F.col("h") * REACH)
+    near = hist.join(bw, DENSITY_KEY).select("*", pieces(F.greatest(F.col("x") - reach, F.col("low")), F.least(F.col("x") + reach, F.col("high"))))
+    # Every piece has a row, so that days which no value reaches have their density of 0.
+    every = bw.select("*", F.col("low").alias("x"), F.lit(0).cast("long").alias("c"), pieces(F.col("low"), F.col("high")))
+
     # Defined here so that it ships to executors by value.
-    def _density_of_histogram(pdf: pd.DataFrame) -> pd.DataFrame:
-        """Gaussian density on every whole day between the smallest and largest value.
-
-        The input is one group's histogram (value, count) with its bandwidth h and
-        size n. Values are whole days, so the kernel sum is a discrete convolution
-        of the counts with the sampled kernel: exact, and bounded by the day range
-        rather than by the number of claims.
-        """
-        lo, hi = int(pdf["x"].min()), int(pdf["x"].max())
-        h, n = float(pdf["h"].iloc[0]), float(pdf["n"].iloc[0])
-        counts = np.zeros(hi - lo + 1)
-        np.add.at(counts, pdf["x"].to_numpy(dtype=np.int64) - lo, pdf["c"].to_numpy(dtype=float))
-        offsets = np.arange(-(hi - lo), hi - lo + 1, dtype=float)
-        kernel = np.exp(-0.5 * (offsets / h) ** 2)
-        dens = np.convolve(counts, kernel)[hi - lo: 2 * (hi - lo) + 1] / (n * h * math.sqrt(2 * math.pi))
-        return pd.DataFrame(
-            {
-                "measure": pdf["measure"].iloc[0],
-                "account_id": pdf["account_id"].iloc[0],
-                "rating_group": pdf["rating_group"].iloc[0],
-                "day": np.arange(lo, hi + 1, dtype=np.int32),
-                "density": dens,
-            }
-        )
-
-    return hist.join(bw, DENSITY_KEY, "inner").groupBy(*DENSITY_KEY).applyInPandas(_density_of_histogram, DENSITY_SCHEMA)
+    def smooth(rows: pd.DataFrame) -> pd.DataFrame:
+        """The density on each day of one piece, from the counts of the values that reach it."""
+        first, last = max(rows["low"].iloc[0], rows["piece"].iloc[0] * PIECE_DAYS), min(rows["high"].iloc[0], (rows["piece"].iloc[0] + 1) * PIECE_DAYS - 1)
+        days, h, n = np.arange(first, last + 1), float(rows["h"].iloc[0]), float(rows["n"].iloc[0])
+        total, x, c = np.zeros(len(days)), rows["x"].to_numpy(float), rows["c"].to_numpy(float)
+        for at in range(0, len(x), 256):
+            total += c[at : at + 256] @ np.exp(-0.5 * ((days - x[at : at + 256, None]) / h) ** 2)
+        key = {k: rows[k].iloc[0] for k in DENSITY_KEY}
+        return pd.DataFrame(key | {"day": days.astype(np.int32), "density": total / (n * h * math.sqrt(2 * math.pi))})
+
+    return near.unionByName(every).groupBy(*DENSITY_KEY, "piece").applyInPandas(smooth, DENSITY_SCHEMA)

@@ -136,16 +136,21 @@ class Book:
 
     # ------------------------------------------------------------ marts
 
+    @cached_property
+    def claim_days(self) -> DataFrame:
+        """Totals of the valid transactions per claim and day, with the claim's cohort."""
+        days = marts.daily_totals(cleaning.first_copies(self.raw_txns, self.config))
+        return cleaning.since_report(days, self.clean_claims, *COHORT)
+
     @cached_property
     def claim_totals(self) -> DataFrame:
         """Totals of the valid transactions per claim. They are summed per day first, so the
         header join sees a claim's days and not its transactions."""
-        days = marts.daily_totals(cleaning.first_copies(self.raw_txns, self.config))
-        return marts.claim_totals(cleaning.since_report(days, self.clean_claims))
+        return marts.claim_totals(self.claim_days)
 
     @cached_property
     def claim_fact(self) -> DataFrame:
-        return marts.claim_fact(self.clean_claims, self.claim_totals, self.handler_assignment, self.config)
+        return marts.claim_fact(self.clean_claims, self.claim_totals, cleaning.handler_pools(self.table("claims_handlers")), self.config)
 
     @cached_property
     def transaction_fact(self) -> DataFrame:
@@ -157,11 +162,11 @@ class Book:
 
     @cached_property
     def triangle(self) -> DataFrame:
-        return self._keep(marts.paid_triangle(self.valid, self.config))
+        return self._keep(marts.paid_triangle(marts.daily_payments(self.claim_days), self.config))
 
     @cached_property
     def durations(self) -> DataFrame:
-        return marts.claim_durations(self.claim_fact, self.config)
+        return marts.claim_durations(self.clean_claims, self.config)
 
     # ------------------------------------------------------------ triangle analytics
 

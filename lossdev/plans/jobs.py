@@ -208,11 +208,11 @@ def build_marts(spark: SparkSession, folder: str, out: str | None = None, landed
     claims, flagged, rates = (write(*t) for t in (("clean_claims", b.clean_claims), ("flag_transactions", b.flagged), ("clean_premium_rates", b.premium_rates)))
     valid = write("valid_transactions", cleaning.valid_transactions(flagged))
     quarantine = write("quarantine_transactions", cleaning.quarantine_transactions(flagged))
-    handlers = write("assign_handlers", cleaning.assign_handlers(claims, b.table("claims_handlers")))
+    write("assign_handlers", cleaning.assign_handlers(claims, b.table("claims_handlers")))
     write("rate_index", marts.rate_index(rates))
     write("exception_log", cleaning.exception_log(quarantine, claims, rates))
     write("accident_year_dim", marts.accident_year_dim(claims, b.config))
-    write("claim_fact", marts.claim_fact(claims, marts.claim_totals(marts.daily_totals(valid)), handlers, b.config))
+    write("claim_fact", marts.claim_fact(claims, marts.claim_totals(marts.daily_totals(valid)), cleaning.handler_pools(b.table("claims_handlers")), b.config))
     write("transaction_fact", marts.transaction_fact(valid))
     triangle_cells = write("paid_triangle", marts.paid_triangle(valid, b.config))
     publish(spark, dest, paths)
@@ -255,7 +255,7 @@ def accident_year_dim(spark: SparkSession, folder: str) -> DataFrame:
 
 def date_dim(spark: SparkSession, folder: str) -> DataFrame:
     b = Book(spark, folder)
-    return marts.date_dim(b.claim_fact, b.transaction_fact)
+    return marts.date_dim(b.clean_claims, b.claim_days)
 
 
 def mature_claim_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -609,18 +609,14 @@ def exception_summary(spark: SparkSession, folder: str) -> DataFrame:
     return reports.exception_summary(Book(spark, folder).exceptions)
 
 
-def _facts_with_durations(b: Book) -> DataFrame:
-    d = b.durations.select("claim_id", "time_to_settle_days", "open_claim_age_days")
-    return triangle.with_assumptions(b.claim_fact, b.by_group).join(d, "claim_id", "left")
-
-
 def claim_kpis(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.claim_kpis(_facts_with_durations(Book(spark, folder)))
+    b = Book(spark, folder)
+    return reports.claim_kpis(triangle.with_assumptions(b.claim_fact, b.by_group).withColumns(marts.durations(b.config)))
 
 
 def open_claim_aging(spark: SparkSession, folder: str) -> DataFrame:
     b = Book(spark, folder)
-    return reports.open_claim_aging(triangle.with_assumptions(b.claim_fact, b.by_group), b.config)
+    return reports.open_claim_aging(triangle.with_assumptions(b.clean_claims, b.by_group), b.config)
 
 
 def triangle_matrix(spark: SparkSession, folder: str) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from lossdev.operators import runs
 from lossdev.plans import jobs
 from lossdev.plans.book import Book
+from lossdev.sources.tables import read_written
 
 
 @pytest.fixture(scope="module")
@@ -146,4 +147,4 @@ def test_land_raw_extract_keeps_rows_and_blanks_null_amounts(spark, odd):
     assert landed.where(F.col("amount").isNull()).count() == 0
     assert landed.where(F.col("amount") == "").count() == raw.where(F.col("amount").isNull() | (F.col("amount") == "")).count()
     for name in ["claims_header", "earned_premium", "rate_changes"]:
-        assert spark.read.parquet(os.path.join(out, name)).count() == Book(spark, odd).table(name).count()
+        assert read_written(spark, out, name).count() == Book(spark, odd).table(name).count()

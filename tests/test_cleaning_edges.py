@@ -119,3 +119,17 @@ def test_whole_months(spark):
         whole_months(F.lit(D(2024, 1, 15)).cast("date"), F.lit(D(2025, 12, 31)).cast("date")).alias("b"),
     ).collect()[0]
     assert (r.a, r.b) == (0, 23)
+
+
+def test_large_groups_of_copies_are_ranked_in_ranges(spark, monkeypatch):
+    """A third of all rows are copies of one payment; nulls count as equal."""
+    rows = [(f"t{i * 37 % 900:04}", "c", None if i % 2 else "Payment", "1") for i in range(900)] + [(f"u{i}", f"c{i % 400}", "Payment", None) for i in range(1200)]
+    rows += [("t0001", "c", None, "1"), (None, "c", None, "1")]
+    table = spark.createDataFrame([(t, c, None, k, a, "x") for t, c, k, a in rows], "transaction_id string, claim_id string, transaction_date date, transaction_type string, amount string, _range string")
+    table = table.drop("_range")
+    plain = sorted(map(str, cleaning.rank_duplicates(table).collect()))
+    monkeypatch.setattr(cleaning, "SPLIT_ROWS", 10)
+    monkeypatch.setattr(cleaning, "LARGE_SHARE", 0.1)
+    ranked = cleaning.rank_duplicates(table)
+    assert sorted(map(str, ranked.collect())) == plain
+    assert "_range" in ranked._jdf.queryExecution().optimizedPlan().toString()

@@ -74,7 +74,10 @@ def test_exceptions_with_subtotals(spark):
     assert found == {("t", "x"): 2, ("t", "y"): 1, ("u", "x"): 1, ("t", None): 3, ("u", None): 1, (None, None): 4}
 
 
-def test_density_is_a_sum_of_bells_on_whole_days(spark):
+@pytest.mark.parametrize("piece", [4096, 3])
+def test_density_is_a_sum_of_bells_on_whole_days(spark, monkeypatch, piece):
+    """Also when the days are cut into pieces."""
+    monkeypatch.setattr(reports, "PIECE_DAYS", piece)
     days = [10, 12, 12, 20]
     rows = spark.createDataFrame([("K", "A", d, None) for d in days] + [("K", "B", 5, None)], "account_id string, rating_group string, time_to_settle_days int, open_claim_age_days int")
     found = {r.day: r.density for r in reports.duration_density(rows).collect()}
@@ -84,6 +87,16 @@ def test_density_is_a_sum_of_bells_on_whole_days(spark):
     assert found == pytest.approx(want)
 
 
+def test_a_single_odd_date_leaves_the_other_densities_alone(spark):
+    days = [*range(50)] * 3 + [-700_000]
+    rows = spark.createDataFrame([("K", "A", d, None) for d in days], "account_id string, rating_group string, time_to_settle_days int, open_claim_age_days int")
+    found = reports.duration_density(rows)
+    assert found.count() == 700_050 and found.where("density > 0 and day between -699000 and -1000").isEmpty()
+    h = 1.06 * (25 / 1.34) * 151**-0.2  # quartiles 12 and 37
+    want = sum(math.exp(-(((25 - x) / h) ** 2) / 2) for x in days) / (151 * h * math.sqrt(2 * math.pi))
+    assert found.where("day = 25").first()["density"] == pytest.approx(want)
+
+
 def test_calendar_covers_whole_years(spark):
     day = dt.date
     claims = spark.createDataFrame([(day(2023, 5, 1), day(2023, 6, 1), None)], "accident_date date, report_date date, close_date date")

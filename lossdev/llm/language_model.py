@@ -35,11 +35,12 @@ SHARD_TOKENS = 1_500_000
 BLOCK_TOKENS = 1_000_000
 END, START = np.uint64(1), np.uint64(2)
 CODE = np.uint64((1 << CODE_BITS) - 1)
-PACKED = "shard int, block long, words binary, runs binary, code_low binary, code_high binary, docs binary, held binary, ids binary, tokens binary"
+PACKED = "shard int, block long, words binary, runs binary, code_low binary, code_high binary, docs binary, held binary, ids binary, tokens binary, held_docs binary"
 
 
-#: How a shard states a document's known tokens, base score and (from eight-bit codes) score.
-SUMS = ("<u4", "<f8", "<f4")
+#: How a shard states a document's place in its block, known tokens, base score and (from eight-bit codes) score.
+#: It states only documents that it has tokens of, so this takes at most so many bytes for each token, whatever the number of shards.
+SUMS = ("<u2", "<u4", "<f8", "<f4")
 
 
 class WordHashes(dict):
@@ -143,9 +144,10 @@ def deal(shards: int, common: np.ndarray, pairs: np.ndarray):
                 rows.append((
                     int(s), first + number, words.tobytes(), np.diff(at, append=b - a).astype(np.uint32).tobytes(),
                     code[a:b].astype(np.uint32).tobytes(), (code[a:b] >> np.uint64(32)).astype(np.uint8).tobytes(),
-                    docs[a:b].tobytes(), np.packbits(held).tobytes(), packed_ids(ids) if own else None, counts.tobytes() if own else None,
+                    docs[a:b].tobytes(), np.packbits(held[docs[a:b]]).tobytes(),
+                    packed_ids(ids) if own else None, counts.tobytes() if own else None, np.packbits(held).tobytes() if own else None,
                 ))
-            kinds = [pa.int32(), pa.int64(), *[pa.binary()] * 8]
+            kinds = [pa.int32(), pa.int64(), *[pa.binary()] * 9]
             names = [x.split()[0] for x in PACKED.split(", ")]
             yield pa.RecordBatch.from_arrays([pa.array(x, kind) for x, kind in zip(zip(*rows, strict=True), kinds, strict=True)], names)
 
@@ -162,7 +164,7 @@ def shard_scorer(total: int, distinct: int, documents: int, strength: float, com
         words = np.repeat(join("words", np.uint64), join("runs", np.uint32))
         code = join("code_high", np.uint8).astype(np.uint64) << np.uint64(32) | join("code_low", np.uint32)
         sizes = [len(x) // 2 for x in rows["docs"]]
-        held = np.concatenate([np.unpackbits(np.frombuffer(h, np.uint8))[np.frombuffer(d, np.uint16)] for h, d in zip(rows["held"], rows["docs"], strict=True)])
+        held = np.concatenate([np.unpackbits(np.frombuffer(h, np.uint8), count=n) for h, n in zip(rows["held"], sizes, strict=True)])
 
         learn = np.flatnonzero((held == 0) & ~np.isin(words ^ code, common_pairs[0] ^ common_pairs[1]))
         learn = learn[np.lexsort((code[learn], words[learn]))]
@@ -197,12 +199,11 @@ def shard_scorer(total: int, distinct: int, documents: int, strength: float, com
 
         out, start = [], 0
         for docs, size in zip(rows["docs"], sizes, strict=True):
-            doc, part = np.frombuffer(docs, np.uint16), back[start : start + size]
-            n = int(doc.max()) + 1
-            sums = (count > 0)[part], base[part], score[start : start + size]
-            out.append(b"".join(np.bincount(doc, x, n).astype(kind).tobytes() for x, kind in zip(sums, SUMS, strict=True)))
+            (here, doc), part = np.unique(np.frombuffer(docs, np.uint16), return_inverse=True), back[start : start + size]
+            sums = here, *(np.bincount(doc, x) for x in ((count > 0)[part], base[part], score[start : start + size]))
+            out.append(b"".join(x.astype(kind).tobytes() for x, kind in zip(sums, SUMS, strict=True)))
             start += size
-        return pd.DataFrame({"block": rows["block"], "sums": out, "held": rows["held"], "ids": rows["ids"], "tokens": rows["tokens"]})
+        return pd.DataFrame({"block": rows["block"], "sums": out, "held": rows["held_docs"], "ids": rows["ids"], "tokens": rows["tokens"]})
 
     return run
 
@@ -215,11 +216,11 @@ def gather(rows: pd.DataFrame) -> pd.DataFrame:
     ids[np.frombuffer(own["ids"][8 * len(tokens) :], bool)] = pd.NA
     sums = np.zeros((3, len(tokens)))
     for part in rows.sort_values("sums")["sums"]:  # in a fixed order, so that rounding never differs
-        n, at = len(part) // sum(np.dtype(kind).itemsize for kind in SUMS), 0
-        for total, kind in zip(sums, SUMS, strict=True):
-            values = np.frombuffer(part, kind, n, at)
-            total[:n] += values
-            at += values.nbytes
+        sizes = [np.dtype(kind).itemsize for kind in SUMS]
+        n = len(part) // sum(sizes)
+        here, *values = (np.frombuffer(part, kind, n, n * sum(sizes[:i])) for i, kind in enumerate(SUMS))
+        for total, value in zip(sums, values, strict=True):
+            total[here] += value
     held = np.unpackbits(np.frombuffer(own["held"], np.uint8))[: len(tokens)].astype(bool)
     return pd.DataFrame({"id": ids, "held_out": held, "n_tokens": tokens, "n_known": sums[0].astype(np.int64), "base_score": sums[1], "score": sums[2]})
 

@@ -59,7 +59,10 @@ def test_a_very_common_pair_is_spread_over_the_shards(spark, monkeypatch):
         def checked(rows):
             size = sum(len(x) // 2 for x in rows["docs"])
             assert size <= 4_000, f"{size} tokens in a shard"
-            return run(rows)
+            found = run(rows)
+            for tokens, sums in zip(rows["docs"], found["sums"], strict=True):  # what returns grows with the tokens, not with the shards
+                assert len(sums) <= 18 * len(tokens) // 2
+            return found
 
         return checked
 

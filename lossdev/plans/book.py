@@ -138,9 +138,9 @@ class Book:
 
     @cached_property
     def claim_days(self) -> DataFrame:
-        """Totals of the valid transactions per claim and day, with the claim's cohort."""
+        """Totals of the valid transactions per claim and day, with the claim's cohort and close date."""
         days = marts.daily_totals(cleaning.first_copies(self.raw_txns, self.config))
-        return cleaning.since_report(days, self.clean_claims, *COHORT)
+        return cleaning.since_report(days, self.clean_claims, *COHORT, "close_date")
 
     @cached_property
     def claim_totals(self) -> DataFrame:

@@ -131,3 +131,46 @@ SELECT account_id, rating_group, accident_year, paid AS paid_to_date, CASE WHEN
 FROM cohorts LEFT JOIN ends USING (account_id, rating_group, accident_year)
 """
 )
+
+# Each open claim's latest estimate at each year end.
+STANDING_CTE = """
+standing AS (
+  SELECT c.claim_id, c.account_id, c.rating_group, c.accident_year, e AS eval_year, arg_max(v.amount, (v.transaction_date, v.transaction_id, v.amount)) AS estimate
+  FROM valid v JOIN clean_claims c USING (claim_id), (SELECT unnest(range(2020, 2026)) AS e)
+  WHERE v.transaction_type = 'CaseReserveEstimate' AND year(v.transaction_date) <= e AND (c.close_date IS NULL OR year(c.close_date) > e)
+  GROUP BY ALL
+)
+"""
+
+INCURRED_TRIANGLE = (
+    with_steps(CLEAN_CLAIMS_CTE, PARSED_CTE, FLAGGED_CTE, TRIANGLE_CTE, STANDING_CTE)
+    + """,
+begun AS (
+  SELECT account_id, rating_group, accident_year, min(year(transaction_date)) AS y
+  FROM valid WHERE transaction_type IN ('Payment', 'CaseReserveEstimate') GROUP BY ALL
+),
+cohort_ages AS (
+  SELECT account_id, rating_group, accident_year, e AS eval_year, CAST((e - accident_year + 1) * 12 AS INTEGER) AS dev_age_months
+  FROM begun, (SELECT unnest(range(2020, 2026)) AS e) WHERE e >= y AND e BETWEEN accident_year AND accident_year + 5
+),
+cases AS (SELECT account_id, rating_group, accident_year, eval_year, sum(estimate) AS outstanding FROM standing GROUP BY ALL)
+SELECT account_id, rating_group, accident_year, dev_age_months, coalesce(cumulative_paid, 0) AS cumulative_paid,
+       coalesce(outstanding, 0) AS case_outstanding, coalesce(cumulative_paid, 0) + coalesce(outstanding, 0) AS incurred
+FROM cohort_ages LEFT JOIN cases USING (account_id, rating_group, accident_year, eval_year)
+LEFT JOIN paid_triangle USING (account_id, rating_group, accident_year, dev_age_months)
+"""
+)
+
+CASE_RESERVE_RUNOFF = (
+    with_steps(CLEAN_CLAIMS_CTE, PARSED_CTE, FLAGGED_CTE, STANDING_CTE)
+    + """,
+per_claim AS (
+  SELECT s.eval_year AS snapshot_year, s.account_id, s.rating_group, s.estimate AS reserve_then, coalesce(n.estimate, 0) AS reserve_now,
+         coalesce((SELECT sum(amount) FROM valid v WHERE v.claim_id = s.claim_id AND transaction_type = 'Payment' AND year(transaction_date) > s.eval_year), 0) AS paid_since
+  FROM standing s LEFT JOIN standing n ON n.claim_id = s.claim_id AND n.eval_year = 2025 WHERE s.eval_year < 2025
+)
+SELECT CAST(snapshot_year AS INTEGER) AS snapshot_year, account_id, rating_group, count(*) AS claims, sum(reserve_then) AS reserve_then,
+       sum(paid_since) AS paid_since, sum(reserve_now) AS reserve_now, sum(paid_since) + sum(reserve_now) - sum(reserve_then) AS shortfall
+FROM per_claim GROUP BY ALL
+"""
+)

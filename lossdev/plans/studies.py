@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from lossdev.operators import reliability
+from lossdev.operators import case_reserves, reliability, reports
 from lossdev.plans.book import Book
 
 
@@ -35,3 +36,41 @@ def payments_above_reserve_scores(spark: SparkSession, folder: str) -> DataFrame
     """How many logged keying errors that check finds, and how many of its finds are errors, at four multiples."""
     b = Book(spark, folder)
     return reliability.score_payments(reliability.payments_above_reserve(b.valid), b.table("issue_log"))
+
+
+def incurred_triangle(spark: SparkSession, folder: str) -> DataFrame:
+    """Paid plus outstanding case reserves of each cohort at each age."""
+    b = Book(spark, folder)
+    return case_reserves.incurred_triangle(b.claim_days, b.triangle, b.config)
+
+
+def unreported_reserve(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of each cohort's booked ultimate isn't on known claims: the ultimate less what is incurred."""
+    b = Book(spark, folder)
+    incurred = case_reserves.incurred_triangle(b.claim_days, b.triangle, b.config)
+    latest = incurred.groupBy(*case_reserves.COHORT).agg(F.max_by("incurred", "dev_age_months").cast("double").alias("incurred"))
+    booked = reports.booked(b.results()).select(*case_reserves.COHORT, "ultimate").join(latest, case_reserves.COHORT)
+    return booked.withColumn("not_on_known_claims", F.col("ultimate") - F.col("incurred"))
+
+
+def case_reserve_runoff(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimates at earlier year ends against what the same claims cost afterwards, per account and group."""
+    b = Book(spark, folder)
+    return case_reserves.runoff_totals(case_reserves.runoff(b.claim_days, b.config), "account_id", "rating_group")
+
+
+def case_reserve_runoff_by_handler(spark: SparkSession, folder: str) -> DataFrame:
+    """The same figures per claims handler."""
+    b = Book(spark, folder)
+    return case_reserves.runoff_totals(case_reserves.runoff(b.claim_days, b.config).join(b.handler_assignment, "claim_id"), "handler_id")
+
+
+def payment_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """When each cohort's booked reserve will be paid."""
+    b = Book(spark, folder)
+    return case_reserves.payment_forecast(reports.booked(b.results()), b.diagonal, b.cdfs, b.config)
+
+
+def payments_by_year(spark: SparkSession, folder: str) -> DataFrame:
+    """Expected payments per account and calendar year."""
+    return payment_forecast(spark, folder).groupBy("account_id", "payment_year").agg(F.sum("expected_payment").alias("expected_payment"))

@@ -3,6 +3,7 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from lossdev.config import BookConfig
 from lossdev.operators import cleaning, history, reliability, reserving, triangle
@@ -16,6 +17,8 @@ STATED = {
     stored_runs.compare_runs: stored_runs_sql.COMPARE_RUNS,
     stored_runs.book_overview: stored_runs_sql.BOOK_OVERVIEW,
     studies.payments_above_reserve: stored_runs_sql.PAYMENTS_ABOVE_RESERVE,
+    studies.incurred_triangle: stored_runs_sql.INCURRED_TRIANGLE,
+    studies.case_reserve_runoff: stored_runs_sql.CASE_RESERVE_RUNOFF,
     studies.reserve_standard_error: stored_runs_sql.RESERVE_STANDARD_ERROR,
 }
 
@@ -92,6 +95,17 @@ def test_declared_tests_count_planted_faults(spark, tmp_path):
     }
 
 
+def test_forecast_payments_add_up_to_the_booked_reserve(spark, sf001):
+    rows = studies.payment_forecast(spark, sf001)
+    assert rows.where("expected_payment < -1e-6").isEmpty()
+    key = ["account_id", "rating_group", "accident_year"]
+    booked = {r[:3]: r["reserve"] for r in jobs.reserve_results(spark, sf001).where("scenario = 'Base' and method = 'BornhuetterFerguson' and accident_year > 2020").select(*key, "reserve").collect()}
+    found = {r[:3]: r["total"] for r in rows.groupBy(*key).agg(F.sum("expected_payment").alias("total")).collect()}
+    assert found == {k: v if v is None else pytest.approx(v) for k, v in booked.items()} and any(found.values())
+    ends = rows.where("payment_year = accident_year + 5").collect()
+    assert ends and all(r["reserve_left"] is None or abs(r["reserve_left"]) < 1e-6 for r in ends)
+
+
 def test_each_book_has_its_own_history(spark, sf0001, odd):
     """Both books share the warehouse; a run of one never shows in the other."""
     made = jobs.reserving_run(spark, sf0001, "assumed", when=dt.datetime(2031, 1, 2, 3, 4, 5, tzinfo=dt.timezone.utc)).first()["run_id"]

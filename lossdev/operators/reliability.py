@@ -6,8 +6,11 @@ and payments that exceed what was still expected on their claim.
 
 from __future__ import annotations
 
+import zlib
 from decimal import Decimal
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -66,6 +69,42 @@ def reserve_standard_error(tri: DataFrame, diagonal: DataFrame, ldfs: DataFrame,
     )
 
 
+# ---------------------------------------------------------------- distribution
+
+DISTRIBUTION = ("booked_reserve", "p50", "p75", "p95", "p99_5", "attach_probability", "exhaust_probability", "expected_recovery")
+
+
+def reserve_distribution(errors: DataFrame, globals_: dict[str, float], seed: int = 42, draws: int = 200_000) -> DataFrame:
+    """Distribution of what each account still has to pay, and what an adverse development cover recovers on average.
+
+    ``errors`` is ``reserve_standard_error``. A cohort's outcome is lognormal with that mean and deviation, mirrored
+    where the reserve is negative, and fixed where either is 0; cohorts are independent. Each account is simulated on
+    its own, from the seed and its name, so a row depends neither on other accounts nor on where it is computed. A
+    task holds two numbers for each draw. A reserve or error that is null makes all of the account's figures null.
+    """
+    attach, exhaust = globals_["adc_attachment_pct"], globals_["adc_exhaustion_pct"]
+
+    def simulate(key: tuple, cohorts: pd.DataFrame) -> pd.DataFrame:
+        cohorts = cohorts.sort_values(["rating_group", "accident_year"])
+        mean, deviation = (cohorts[c].to_numpy("float64") for c in ("reserve", "standard_error"))
+        if np.isnan(mean + deviation).any():
+            return pd.DataFrame([[key[0], *[None] * len(DISTRIBUTION)]])
+        random = np.random.default_rng([seed, zlib.crc32(str(key[0]).encode())])
+        certain = (mean == 0) | (deviation == 0)
+        outcome = np.full(draws, mean[certain].sum())
+        for m, s in zip(mean[~certain], deviation[~certain], strict=True):
+            variance = np.log1p((s / m) ** 2)
+            outcome += np.sign(m) * random.lognormal(np.log(abs(m)) - variance / 2, np.sqrt(variance), draws)
+        booked = mean.sum()
+        low, high = attach * booked, exhaust * booked
+        recovered = np.minimum(np.maximum(outcome - low, 0), high - low).mean()
+        points = np.quantile(outcome, [0.5, 0.75, 0.95, 0.995])
+        return pd.DataFrame([[key[0], booked, *points, (outcome > low).mean(), (outcome > high).mean(), recovered]])
+
+    rows = errors.select(*COHORT, "reserve", "standard_error")
+    return rows.groupBy("account_id").applyInPandas(simulate, "account_id string, " + ", ".join(f"{c} double" for c in DISTRIBUTION))
+
+
 # ---------------------------------------------------------------- backtest
 
 

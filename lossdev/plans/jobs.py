@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lossdev.config import BORNHUETTER_FERGUSON
-from lossdev.operators import checks, cleaning, contracts, marts, reinsurance, reports, reserving, runs, slices, triangle
+from lossdev.operators import checks, cleaning, contracts, loads, marts, reinsurance, reports, reserving, runs, slices, triangle
 from lossdev.operators.reserving import RESULT_COLUMNS, Scenario
 from lossdev.plans.book import Book, load_assumptions as assumptions_table
 from lossdev.session import warehouse_dir
@@ -179,13 +179,18 @@ def land_csv_extract(spark: SparkSession, extract: str, out: str | None = None)
 def _land(spark: SparkSession, tables: dict[str, DataFrame], dest: str) -> DataFrame:
     paths = {}
     for name, df in tables.items():
-        if name == "claims_transactions":
-            df = df.withColumn("amount", F.coalesce("amount", F.lit("")))
-        paths[name] = write_version(df.select([F.col(f.name).cast(f.dataType) for f in schemas.RAW_TABLES[name].fields]), dest, name)
+        paths[name] = write_version(_as_landed(name, df), dest, name)
     publish(spark, dest, paths)
     return spark.read.schema(schemas.CLAIMS_TRANSACTIONS).parquet(paths["claims_transactions"])
 
 
+def _as_landed(name: str, df: DataFrame) -> DataFrame:
+    """A raw table under its declared types; a null amount becomes empty text."""
+    if name == "claims_transactions":
+        df = df.withColumn("amount", F.coalesce("amount", F.lit("")))
+    return df.select([F.col(f.name).cast(f.dataType) for f in schemas.RAW_TABLES[name].fields])
+
+
 def build_marts(spark: SparkSession, folder: str, out: str | None = None, landed: str | None = None) -> DataFrame:
     """Rebuild every cleaned table and mart from the landed raw tables and replace
     their stored contents, all at once at the end. Returns the stored paid triangle.
@@ -193,19 +198,38 @@ def build_marts(spark: SparkSession, folder: str, out: str | None = None, landed
     The landed tables are read from ``landed``; without it the raw tables of
     ``folder`` are landed first.
     """
-    dest, paths = _out(spark, out, "marts"), {}
     source = landed
     if source is None:
         source = _out(spark, None, "landing")
         land_raw_extract(spark, folder, source)
+    b = Book(spark, folder, tables={name: read_written(spark, source, name) for name in schemas.RAW_TABLES})
+    return store_marts(b, _out(spark, out, "marts"))["paid_triangle"]
+
+
+def store_marts(b: Book, dest: str, loaded: DataFrame | None = None) -> dict[str, DataFrame]:
+    """Write every cleaned table and mart of a book to ``dest`` and publish them together; returns them as stored.
+
+    ``loaded`` brings marts that ``dest`` already holds up to date: it names the claims with transactions in the newest
+    load. Only transactions of these claims, and of claims whose clean header changed, are ranked and flagged again; the
+    others are taken over. The result is that of a full rebuild.
+    """
+    spark, paths, stored = b.spark, {}, {}
 
     def write(name: str, df: DataFrame) -> DataFrame:
         """Downstream tables read the written one, so each is computed once."""
         paths[name] = write_version(df, dest, name)
-        return spark.read.schema(df.schema).parquet(paths[name])
-
-    b = Book(spark, folder, tables={name: read_written(spark, source, name) for name in schemas.RAW_TABLES})
-    claims, flagged, rates = (write(*t) for t in (("clean_claims", b.clean_claims), ("flag_transactions", b.flagged), ("clean_premium_rates", b.premium_rates)))
+        stored[name] = spark.read.schema(df.schema).parquet(paths[name])
+        return stored[name]
+
+    claims, raw_txns = write("clean_claims", b.clean_claims), b.raw_txns
+    if loaded is not None:
+        changed = write("changed_claims", loads.changed_claims(read_written(spark, dest, "clean_claims"), claims))
+        touched = write("touched_claims", changed.select("claim_id").union(loaded.select("claim_id")).distinct())
+        raw_txns = loads.of_claims(raw_txns, touched, "left_semi")
+    flagged = cleaning.flag_transactions(raw_txns, claims, b.config)
+    if loaded is not None:
+        flagged = flagged.unionByName(loads.of_claims(read_written(spark, dest, "flag_transactions"), touched, "left_anti"))
+    flagged, rates = write("flag_transactions", flagged), write("clean_premium_rates", b.premium_rates)
     valid = write("valid_transactions", cleaning.valid_transactions(flagged))
     quarantine = write("quarantine_transactions", cleaning.quarantine_transactions(flagged))
     write("assign_handlers", cleaning.assign_handlers(claims, b.table("claims_handlers")))
@@ -214,9 +238,37 @@ def build_marts(spark: SparkSession, folder: str, out: str | None = None, landed
     write("accident_year_dim", marts.accident_year_dim(claims, b.config))
     write("claim_fact", marts.claim_fact(claims, marts.claim_totals(marts.daily_totals(valid)), cleaning.handler_pools(b.table("claims_handlers")), b.config))
     write("transaction_fact", marts.transaction_fact(valid))
-    triangle_cells = write("paid_triangle", marts.paid_triangle(valid, b.config))
+    write("paid_triangle", marts.paid_triangle(valid, b.config))
     publish(spark, dest, paths)
-    return triangle_cells
+    return stored
+
+
+def load_marts(spark: SparkSession, folder: str, loaded_at: dt.datetime | None = None, out: str | None = None) -> tuple[dict[str, DataFrame], dict[str, DataFrame]]:
+    """The stored marts before and after the load at ``loaded_at`` (the latest by default), which they now include.
+
+    ``out`` holds marts of all earlier loads; where nothing is stored there, or without ``out``, these are built first.
+    """
+    b = Book(spark, folder)
+    raw = {name: _as_landed(name, b.table(name)) for name in schemas.RAW_TABLES}
+    at = F.lit(loaded_at or loads.latest_load(raw)).cast("timestamp")
+    state = lambda seen: Book(spark, folder, tables={name: df.where(seen) for name, df in raw.items()})
+    dest = _out(spark, out, f"loads/{uuid.uuid4()}")
+    before = {name: read_written(spark, dest, name) for name in ("clean_claims", "flag_transactions", "claim_fact", "clean_premium_rates")}
+    if None in before.values():
+        before = store_marts(state(F.col(loads.LOADED) < at), dest)
+    named = raw["claims_transactions"].where(F.col(loads.LOADED) == at)
+    return before, store_marts(state(F.col(loads.LOADED) <= at), dest, named)
+
+
+def load_movement(spark: SparkSession, folder: str, loaded_at: dt.datetime | None = None, out: str | None = None) -> DataFrame:
+    """Bring the stored marts up to date with a load and list the cohorts that it moved: see ``load_marts``."""
+    before, after = ((m["claim_fact"], m["clean_premium_rates"]) for m in load_marts(spark, folder, loaded_at, out))
+    return loads.cohort_movement(before, after)
+
+
+def load_changed_claims(spark: SparkSession, folder: str, loaded_at: dt.datetime | None = None, out: str | None = None) -> DataFrame:
+    """The claims whose clean header that load changed."""
+    return load_marts(spark, folder, loaded_at, out)[1]["changed_claims"]
 
 
 def load_assumptions(spark: SparkSession, folder: str) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lossdev.operators import case_reserves, reliability, reports
+from lossdev.operators import case_reserves, influence, reliability, reports
 from lossdev.plans.book import Book
 
 
@@ -15,6 +15,17 @@ def reserve_standard_error(spark: SparkSession, folder: str) -> DataFrame:
     return reliability.reserve_standard_error(b.triangle_assumed, b.diagonal, b.ldfs, b.config)
 
 
+def reserve_distribution(spark: SparkSession, folder: str, seed: int = 42) -> DataFrame:
+    """How bad each account's reserve could get, and what a cover would recover on average."""
+    return reliability.reserve_distribution(reserve_standard_error(spark, folder), Book(spark, folder).globals, seed)
+
+
+def claim_influence(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each claim moves the Chain Ladder reserve of its account and group."""
+    b = Book(spark, folder)
+    return influence.claim_influence(b.claim_days, b.by_group, b.config)
+
+
 def backtest_ultimates(spark: SparkSession, folder: str) -> DataFrame:
     """Ultimates projected at earlier year ends against what was later paid."""
     b = Book(spark, folder)

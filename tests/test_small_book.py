@@ -102,3 +102,39 @@ def test_marts_stay_readable_when_a_rebuild_stops(spark, book, tmp_path, monkeyp
     with pytest.raises(OSError):
         jobs.build_marts(spark, book, str(tmp_path))
     assert sorted(map(str, read_written(spark, str(tmp_path), "claim_fact").collect())) == before
+
+
+@pytest.fixture
+def with_load(spark, book, tmp_path):
+    """Stores the book with further claims and payments of a second load; returns its folder."""
+    load = (dt.datetime(2026, 2, 1), "extract")
+
+    def store(headers, payments):
+        folder, more = str(tmp_path / "loaded"), {"claims_header": headers, "claims_transactions": payments}
+        for name in ("claims_header", "claims_transactions", "earned_premium", "rate_changes", "claims_handlers"):
+            rows = spark.createDataFrame([(*r, *load) for r in more.get(name, [])], schemas.ALL_TABLES[name])
+            spark.read.parquet(f"{book}/{name}.parquet").unionByName(rows).coalesce(1).write.parquet(f"{folder}/{name}.parquet")
+        return folder
+
+    return store
+
+
+def test_a_load_moves_its_cohorts_and_updates_the_marts(spark, with_load, tmp_path):
+    day = dt.date
+    headers = [("C-new", "K", "A", 2024, day(2024, 5, 1), day(2024, 5, 2), None, "Open")]
+    payments = [("T-new", "C-new", day(2025, 3, 1), "Payment", "50.00"), ("T-again", "C2022", day(2022, 3, 1), "Payment", "100.00"), ("T-none", None, day(2022, 3, 1), "Payment", "1")]
+    folder, out = with_load(headers, payments), str(tmp_path / "marts")
+    moved = [tuple(r) for r in jobs.load_movement(spark, folder, out=out).collect()]
+    assert moved == [("K", "A", 2024, 1, 2, 1, 2, Decimal("200.00"), Decimal("250.00"), 1000.0, 1000.0)]
+    assert [tuple(r) for r in read_written(spark, out, "changed_claims").collect()] == [("C-new", "added")]
+    assert {r[0] for r in read_written(spark, out, "touched_claims").collect()} == {"C-new", "C2022", None}
+    rebuilt = str(tmp_path / "rebuilt")
+    jobs.build_marts(spark, folder, rebuilt)
+    for name in ("clean_claims", "flag_transactions", "valid_transactions", "quarantine_transactions", "clean_premium_rates", "claim_fact", "exception_log", "paid_triangle"):
+        a, b = (sorted(map(str, read_written(spark, at, name).collect())) for at in (out, rebuilt))
+        assert a == b, name
+
+
+def test_a_load_of_repeats_moves_nothing(spark, with_load):
+    folder = with_load([], [("T2020-0", "C2020", dt.date(2020, 3, 1), "Payment", "100.00")])
+    assert jobs.load_movement(spark, folder).count() == 0

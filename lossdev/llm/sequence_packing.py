@@ -5,9 +5,10 @@ into full pieces and a rest. Each piece then goes where it makes the sum of squa
 of open sequences per remaining gap smallest, which keeps gaps of every size in stock and
 so leaves little room unused. Of equal choices the tightest gap wins.
 
-Pieces are dealt by hash into groups of about ``group_rows`` documents, and each group is packed on
-its own, longest pieces first. A packer holds only its group's open sequences. A null text
-is an empty document: its end id alone.
+Pieces are dealt by hash into groups, and each group is packed in a task of its own, longest pieces
+first. The number of groups follows both the number of documents and the bytes of their texts, so a
+group has a bounded size whether texts are many or long. A packer holds only its group's open
+sequences. A null text is an empty document: its end id alone.
 """
 
 from __future__ import annotations
@@ -95,10 +96,10 @@ class SumOfSquares:
 
 
 def pack(pieces: DataFrame, groups: int, capacity: int = 2048, key: str = "doc_id") -> DataFrame:
-    """``pieces`` with sequence_id and offset."""
+    """``pieces`` with sequence_id and offset, packed in so many groups, each in its own partition."""
     names = pieces.columns
-    dealt = pieces.withColumn("_group", F.pmod(F.xxhash64(key, "piece", "ids_crc32"), F.lit(groups)))
-    dealt = dealt.repartition(groups, "_group").sortWithinPartitions("_group", F.desc("length"), key, "piece")
+    dealt = pieces.withColumn("_group", F.pmod(F.xxhash64(key, "piece", "ids_crc32"), F.lit(groups)).cast("int"))
+    dealt = dealt.repartitionById(groups, "_group").sortWithinPartitions("_group", F.desc("length"), key, "piece")
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         group, packer = None, None
@@ -116,7 +117,14 @@ def pack(pieces: DataFrame, groups: int, capacity: int = 2048, key: str = "doc_i
     return dealt.mapInArrow(place, ", ".join([*fields, "sequence_id long", "offset long"]))
 
 
-def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = 2048, with_ids: bool = False, group_rows: int = 50_000, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """One row per piece with its place: see ``cut_documents`` and ``pack``."""
-    groups = max(1, -(-docs.count() // group_rows))
+def pack_documents(
+    docs: DataFrame, tokenizer: str, capacity: int = 2048, with_ids: bool = False,
+    group_rows: int = 50_000, group_bytes: int = 1 << 26, key: str = "doc_id", text: str = "text",
+) -> DataFrame:
+    """One row per piece with its place: see ``cut_documents`` and ``pack``.
+
+    A group gets about ``group_rows`` documents or ``group_bytes`` bytes of text, whichever makes more groups.
+    """
+    rows, size = docs.agg(F.count("*"), F.coalesce(F.sum(F.octet_length(text)), F.lit(0))).first()
+    groups = max(1, -(-rows // group_rows), -(-size // group_bytes))
     return pack(cut_documents(docs, tokenizer, capacity, with_ids, key, text), groups, capacity, key)

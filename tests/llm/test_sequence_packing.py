@@ -2,9 +2,10 @@ import zlib
 from collections import defaultdict
 
 import numpy as np
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from lossdev.llm.sequence_packing import SumOfSquares, pack_documents
+from lossdev.llm.sequence_packing import GROUP_BITS, SumOfSquares, pack_documents
 from lossdev.llm.word_ids import tokenizer_json
 
 CONTENT = tokenizer_json("word_bpe_49k.json")
@@ -48,5 +49,12 @@ def test_each_piece_takes_the_place_with_the_smallest_sum_of_squares():
             gaps[gap - length] += 1
 
 
+def test_long_texts_make_more_groups_each_in_a_task_of_its_own(spark):
+    rows = spark.range(6).select(F.col("id").alias("doc_id"), F.repeat(F.lit("amber birch "), 2000).alias("text"))
+    packed = pack_documents(rows, CONTENT, 100, group_bytes=24_000)
+    found = packed.select(F.spark_partition_id().alias("task"), F.shiftright("sequence_id", GROUP_BITS).alias("group")).distinct().collect()
+    assert sorted(map(tuple, found)) == [(i, i) for i in range(6)]
+
+
 def test_empty_table(none):
     assert pack_documents(none, CONTENT).count() == 0

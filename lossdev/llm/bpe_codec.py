@@ -1,13 +1,15 @@
-"""Byte-level BPE encoding through each worker's table of distinct words, and decoding through a list of pieces.
-
-The tokenizer never merges across the start of a run of white space, so a text is cut there
-into words (with the white space before them). Each worker keeps a table of the distinct
-words it has met, encodes a word once, and puts the ids back by the words' positions. Nothing
-is shuffled: the table is as large as the worker's own vocabulary, and bounded.
-
-Decoding looks each id up in a list with one piece for each id of the tokenizer, and reads
-the pieces' bytes as UTF-8. A null text is encoded as the empty text; null ids
-decode to the empty text.
+"""Byte-level BPE through a table of distinct words, and back through a table of pieces.
+
+The tokenizer never merges across the start of a run of white space, so a text can be cut
+there into words (with the white space before them), and plain ASCII text also where letters,
+digits and marks meet. Documents are dealt into blocks of some 32 MB. Each block sends its
+distinct words to the word table, where all places of a word meet in one task and the word is
+encoded once. The ids go back to the blocks that asked for them, and are put at the word's
+positions. What moves is each text once, and each word once for a block.
+
+Decoding joins each id with its piece, by position, and reads the pieces' bytes as UTF-8. The
+table of pieces is as long as the tokenizer's vocabulary, so each task gets it whole. A null
+text is encoded as the empty text; null ids decode to the empty text. Repeated rows stay.
 """
 
 from __future__ import annotations
@@ -18,38 +20,81 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from lossdev.llm.components import in_small_batches
 from lossdev.llm.word_ids import pieces_of, word_table
 
+#: Bytes of text whose words are looked up together.
+BLOCK_BYTES = 32 << 20
+
 #: Unicode's white space, in which the tokenizer parts words.
 WHITE = "\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000"
 WORD = re.compile(f"[{WHITE}]*[^{WHITE}]+|[{WHITE}]+")
 # In UTF-8 a text without other white space than ASCII's can be cut as bytes, which is faster.
 PLAIN_WORD = re.compile(rb"[\t-\r ]*[^\t-\r ]+|[\t-\r ]+")
 OTHER_WHITE = re.compile(b"\xc2[\x85\xa0]|\xe1\x9a\x80|\xe2\x80[\x80-\x8a\xa8\xa9\xaf]|\xe2\x81\x9f|\xe3\x80\x80")
+# The tokenizer's own parts, as far as ASCII goes.
+ASCII_PART = re.compile(rb"'(?:[stmd]|re|ve|ll)| ?[A-Za-z]+| ?[0-9]+| ?[^\sA-Za-z0-9]+|\s+(?!\S)|\s+")
 
 
 def words_of(text: bytes) -> list[bytes]:
-    """The text in order, cut before each run of white space."""
+    """The text in order, in parts that can be encoded one by one."""
+    if text.isascii() and b"<|" not in text:  # special tokens such as <|endoftext|> must stay in one part
+        return ASCII_PART.findall(text)
     if OTHER_WHITE.search(text):
         return [w.encode() for w in WORD.findall(text.decode("utf-8"))]
     return PLAIN_WORD.findall(text)
 
 
-def encode_texts(docs: DataFrame, tokenizer: str, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """``key``, token_ids (binary: little-endian 32-bit ids) and n_tokens, by a byte-level BPE tokenizer file's content."""
-    source = in_small_batches(docs.select(key, text))
+def distinct_words(block: pa.Table) -> pa.Table:
+    """The block's number and each of its distinct words, in order, so that neighbours compress well."""
+    words = sorted(set().union(*(words_of(x.as_py() or b"") for x in block["text"])))
+    return pa.table({"block": pa.repeat(block["block"][0], len(words)), "word": pa.array(words, pa.binary())})
+
+
+def encode_words(places: DataFrame, tokenizer: str) -> DataFrame:
+    """``places`` (block, word) with the word's ids. A word's places follow each other in one task, which encodes it once."""
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = word_table(tokenizer, lower=False)
+        table, last, ids = word_table(tokenizer, lower=False), None, b""
         for batch in batches:
-            texts = batch.column(1).cast(pa.binary())
-            ids = [b"".join(map(table.__getitem__, words_of(x.as_py() or b""))) for x in texts]
-            counts = pa.array([len(x) // 4 for x in ids], pa.int64())
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(ids, pa.binary()), counts], [key, "token_ids", "n_tokens"])
+            found = []
+            for word in batch.column("word").to_pylist():
+                if word != last:
+                    last, ids = word, table.encode(word)
+                found.append(ids)
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(found, pa.binary())], ["block", "word", "ids"])
+
+    return places.repartition("word").sortWithinPartitions("word").mapInArrow(encode, "block long, word binary, ids binary")
+
+
+def place_ids(block: pa.Table, words: pa.Table) -> pa.Table:
+    """The block's documents with the ids of their words, in the words' order."""
+    table = dict(zip(words["word"].to_pylist(), words["ids"].to_pylist(), strict=True))
+    ids = [b"".join(map(table.__getitem__, words_of(x.as_py() or b""))) for x in block["text"]]
+    return pa.table({"key": block["key"], "token_ids": pa.array(ids, pa.binary()), "n_tokens": pa.array([len(x) // 4 for x in ids], pa.int64())})
+
+
+def encode_texts(docs: DataFrame, tokenizer: str, key: str = "doc_id", text: str = "text", block_bytes: int = BLOCK_BYTES) -> DataFrame:
+    """``key``, token_ids (binary: little-endian 32-bit ids) and n_tokens, by a byte-level BPE tokenizer file's content."""
+    source = docs.select(F.col(key).alias("key"), F.col(text).cast("binary").alias("text"))
+    blocks = (source.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // block_bytes + 1
+    dealt = source.withColumn("block", F.pmod(F.xxhash64("key", "text"), F.lit(blocks))).repartition("block")
+    places = dealt.groupBy("block").applyInArrow(distinct_words, "block long, word binary")
+    encoded = dealt.groupBy("block").cogroup(encode_words(places, tokenizer).groupBy("block")).applyInArrow(
+        place_ids, f"key {source.schema['key'].dataType.simpleString()}, token_ids binary, n_tokens long"
+    )
+    return encoded.withColumnRenamed("key", key)
+
 
-    return source.mapInArrow(encode, f"`{key}` {source.schema[key].dataType.simpleString()}, token_ids binary, n_tokens long")
+def join_pieces(ids: list[bytes | None], pieces: pa.Array) -> list[str]:
+    """The text of each list of ids: one look-up for all of them, which lays their pieces side by side."""
+    counts = [len(x or b"") // 4 for x in ids]
+    joined = pieces.take(pa.array(np.frombuffer(b"".join(x or b"" for x in ids), "<u4")))
+    starts = np.frombuffer(joined.buffers()[1], np.int64)[np.cumsum([0, *counts])]
+    data = memoryview(joined.buffers()[2] or b"")
+    return [str(data[a:b], "utf-8", "replace") for a, b in zip(starts[:-1], starts[1:], strict=True)]
 
 
 def decode_ids(encoded: DataFrame, tokenizer: str, ids: str = "token_ids", into: str = "decoded") -> DataFrame:
@@ -57,14 +102,10 @@ def decode_ids(encoded: DataFrame, tokenizer: str, ids: str = "token_ids", into:
     names = [*encoded.columns, into]
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces = pieces_of(tokenizer)
-        at = names.index(ids)
+        pieces = pa.array(pieces_of(tokenizer), pa.large_binary())
         for batch in batches:
-            texts = [
-                b"".join(map(pieces.__getitem__, np.frombuffer(x.as_py() or b"", "<u4").tolist())).decode("utf-8", "replace")
-                for x in batch.column(at)
-            ]
+            texts = join_pieces(batch.column(names.index(ids)).to_pylist(), pieces)
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], names)
 
     fields = [f"`{f.name}` {f.dataType.simpleString()}" for f in encoded.schema]
-    return encoded.mapInArrow(decode, ", ".join([*fields, f"`{into}` string"]))
+    return in_small_batches(encoded).mapInArrow(decode, ", ".join([*fields, f"`{into}` string"]))

@@ -1,4 +1,6 @@
 import numpy as np
+import pyarrow as pa
+import pytest
 from tokenizers import Tokenizer
 
 from lossdev.llm import bpe_codec
@@ -7,9 +9,11 @@ from lossdev.llm.word_ids import WordTable, tokenizer_json
 CONTENT = tokenizer_json("byte_bpe_50k.json")
 
 
-def test_ids_and_text_match_the_library(docs):
+@pytest.mark.parametrize("block_bytes", [bpe_codec.BLOCK_BYTES, 3000])
+def test_ids_and_text_match_the_library(docs, block_bytes):
     library = Tokenizer.from_str(CONTENT)
-    rows = bpe_codec.decode_ids(bpe_codec.encode_texts(docs, CONTENT), CONTENT).collect()
+    encoded = bpe_codec.encode_texts(docs, CONTENT, block_bytes=block_bytes)
+    rows = bpe_codec.decode_ids(encoded, CONTENT).collect()
     texts = sorted((r["text"] or "" for r in docs.collect()))
     assert sorted(r["decoded"] for r in rows) == texts
     for row in rows:
@@ -27,5 +31,21 @@ def test_words_are_parted_where_the_library_parts_them():
         assert np.frombuffer(ids, "<u4").tolist() == library.encode(text, add_special_tokens=False).ids, hex(code)
 
 
+def test_ascii_text_is_parted_where_the_library_parts_it():
+    library, table = Tokenizer.from_str(CONTENT), WordTable(CONTENT, lower=False)
+    for code in range(128):
+        c = chr(code)
+        text = f"it's{c}s {c}ve''ll 12{c}ab'{c}  {c} {c}{c}\n\n{c}I'M we'd{c}\t x <{c}endoftext|> '{c}re  "
+        ids = b"".join(map(table.encode, bpe_codec.words_of(text.encode())))
+        assert np.frombuffer(ids, "<u4").tolist() == library.encode(text, add_special_tokens=False).ids, hex(code)
+
+
+def test_pieces_that_end_within_a_letter_decode_as_the_library_does():
+    library, pieces = Tokenizer.from_str(CONTENT), pa.array(bpe_codec.pieces_of(CONTENT), pa.large_binary())
+    rows = [[], [163], [163, 64, 257], library.encode("naïve 😀").ids[:-1], [50256, 11]]
+    found = bpe_codec.join_pieces([None, *[np.array(r, "<u4").tobytes() for r in rows]], pieces)
+    assert found == ["", *[library.decode(r, skip_special_tokens=False) for r in rows]]
+
+
 def test_empty_table(none):
     assert bpe_codec.decode_ids(bpe_codec.encode_texts(none, CONTENT), CONTENT).count() == 0

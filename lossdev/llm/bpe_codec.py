@@ -2,10 +2,10 @@
 
 The tokenizer never merges across the start of a run of white space, so a text can be cut
 there into words (with the white space before them), and plain ASCII text also where letters,
-digits and marks meet. Documents are dealt into blocks of some 32 MB. Each block sends its
+digits and marks meet. Documents are dealt into blocks of some 48 MB. Each block sends its
 distinct words to the word table, where all places of a word meet in one task and the word is
 encoded once. The ids go back to the blocks that asked for them, and are put at the word's
-positions. What moves is each text once, and each word once for a block.
+positions. What moves is each text once, compressed, and each word once for a block.
 
 Decoding joins each id with its piece, by position, and reads the pieces' bytes as UTF-8. The
 table of pieces is as long as the tokenizer's vocabulary, so each task gets it whole. A null
@@ -15,10 +15,13 @@ text is encoded as the empty text; null ids decode to the empty text. Repeated r
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,7 +29,13 @@ from lossdev.llm.components import in_small_batches
 from lossdev.llm.word_ids import pieces_of, word_table
 
 #: Bytes of text whose words are looked up together.
-BLOCK_BYTES = 32 << 20
+BLOCK_BYTES = 48 << 20
+
+#: Places of words whose ids leave a task together, in one row for each block.
+PLACES = 500_000
+
+# A byte that no UTF-8 text holds.
+BREAK = b"\xff"
 
 #: Unicode's white space, in which the tokenizer parts words.
 WHITE = "\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000"
@@ -47,43 +56,84 @@ def words_of(text: bytes) -> list[bytes]:
     return PLAIN_WORD.findall(text)
 
 
+def compressed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The last column's texts, each compressed."""
+    pack = zstandard.ZstdCompressor(level=1).compress
+    for batch in batches:
+        texts = pa.array([pack(x or b"") for x in batch.columns[-1].to_pylist()], pa.binary())
+        yield pa.RecordBatch.from_arrays([*batch.columns[:-1], texts], batch.schema.names)
+
+
+def words_of_each(block: pa.Table) -> Iterator[list[bytes]]:
+    """The words of each of a block's texts, in order."""
+    unpack = zstandard.ZstdDecompressor().decompress
+    return (words_of(unpack(x.as_py())) for x in block["text"])
+
+
 def distinct_words(block: pa.Table) -> pa.Table:
     """The block's number and each of its distinct words, in order, so that neighbours compress well."""
-    words = sorted(set().union(*(words_of(x.as_py() or b"") for x in block["text"])))
+    found = set()
+    for words in words_of_each(block):
+        found.update(words)
+    words = sorted(found)
     return pa.table({"block": pa.repeat(block["block"][0], len(words)), "word": pa.array(words, pa.binary())})
 
 
 def encode_words(places: DataFrame, tokenizer: str) -> DataFrame:
-    """``places`` (block, word) with the word's ids. A word's places follow each other in one task, which encodes it once."""
+    """For each block in ``places`` (block, word), rows of words, their numbers of ids, and their ids, each joined and compressed.
+
+    A word's places follow each other in one task, which encodes it once.
+    """
+    names = ["block", "words", "counts", "ids"]
+
+    def rows(waiting: dict[int, list[tuple[bytes, bytes]]]) -> pa.RecordBatch:
+        parts = [tuple(zip(*found, strict=True)) for found in waiting.values()]
+        counts = [np.array([len(x) // 4 for x in ids], "<u4").tobytes() for _, ids in parts]
+        joined = [BREAK.join(words) for words, _ in parts], counts, [b"".join(ids) for _, ids in parts]
+        pack = zstandard.ZstdCompressor(level=1).compress
+        packed = [pa.array(map(pack, column), pa.binary()) for column in joined]
+        return pa.RecordBatch.from_arrays([pa.array(waiting, pa.int64()), *packed], names)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table, last, ids = word_table(tokenizer, lower=False), None, b""
+        waiting, n = defaultdict(list), 0
         for batch in batches:
-            found = []
-            for word in batch.column("word").to_pylist():
+            for block, word in zip(batch.column("block").to_pylist(), batch.column("word").to_pylist(), strict=True):
                 if word != last:
                     last, ids = word, table.encode(word)
-                found.append(ids)
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(found, pa.binary())], ["block", "word", "ids"])
+                waiting[block].append((last, ids))
+            n += batch.num_rows
+            if n >= PLACES:
+                yield rows(waiting)
+                waiting, n = defaultdict(list), 0
+        table.clear()  # the process goes on to other tasks
+        yield rows(waiting)
 
-    return places.repartition("word").sortWithinPartitions("word").mapInArrow(encode, "block long, word binary, ids binary")
+    return places.repartition("word").sortWithinPartitions("word").mapInArrow(encode, "block long, words binary, counts binary, ids binary")
 
 
-def place_ids(block: pa.Table, words: pa.Table) -> pa.Table:
+def place_ids(block: pa.Table, found: pa.Table) -> pa.Table:
     """The block's documents with the ids of their words, in the words' order."""
-    table = dict(zip(words["word"].to_pylist(), words["ids"].to_pylist(), strict=True))
-    ids = [b"".join(map(table.__getitem__, words_of(x.as_py() or b""))) for x in block["text"]]
+    table, unpack = {}, zstandard.ZstdDecompressor().decompress
+    for row in range(found.num_rows):
+        words, counts, ids = (unpack(found[name][row].as_py()) for name in ("words", "counts", "ids"))
+        ends = (4 * np.cumsum(np.frombuffer(counts, "<u4"), dtype=np.int64)).tolist()
+        table.update(zip(words.split(BREAK), (ids[a:b] for a, b in pairwise([0, *ends])), strict=True))
+    ids = [b"".join(map(table.__getitem__, words)) for words in words_of_each(block)]
+    del table
     return pa.table({"key": block["key"], "token_ids": pa.array(ids, pa.binary()), "n_tokens": pa.array([len(x) // 4 for x in ids], pa.int64())})
 
 
 def encode_texts(docs: DataFrame, tokenizer: str, key: str = "doc_id", text: str = "text", block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """``key``, token_ids (binary: little-endian 32-bit ids) and n_tokens, by a byte-level BPE tokenizer file's content."""
     source = docs.select(F.col(key).alias("key"), F.col(text).cast("binary").alias("text"))
+    kind = source.schema["key"].dataType.simpleString()
     blocks = (source.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // block_bytes + 1
-    dealt = source.withColumn("block", F.pmod(F.xxhash64("key", "text"), F.lit(blocks))).repartition("block")
+    numbered = in_small_batches(source).select("key", F.pmod(F.xxhash64("key", "text"), F.lit(blocks)).alias("block"), "text")
+    dealt = numbered.mapInArrow(compressed, f"key {kind}, block long, text binary").repartition("block")
     places = dealt.groupBy("block").applyInArrow(distinct_words, "block long, word binary")
     encoded = dealt.groupBy("block").cogroup(encode_words(places, tokenizer).groupBy("block")).applyInArrow(
-        place_ids, f"key {source.schema['key'].dataType.simpleString()}, token_ids binary, n_tokens long"
+        place_ids, f"key {kind}, token_ids binary, n_tokens long"
     )
     return encoded.withColumnRenamed("key", key)
 

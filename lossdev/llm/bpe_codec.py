@@ -2,7 +2,7 @@
 
 The tokenizer never merges across the start of a run of white space, so a text can be cut
 there into words (with the white space before them), and plain ASCII text also where letters,
-digits and marks meet. Documents are dealt into blocks of some 48 MB. Each block sends its
+digits and marks meet. Documents are dealt into blocks of some 32 MB. Each block sends its
 distinct words to the word table, where all places of a word meet in one task and the word is
 encoded once. The ids go back to the blocks that asked for them, and are put at the word's
 positions. What moves is each text once, compressed, and each word once for a block.
@@ -26,10 +26,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lossdev.llm.components import in_small_batches
-from lossdev.llm.word_ids import pieces_of, word_table
+from lossdev.llm.word_ids import WordTable, pieces_of
 
 #: Bytes of text whose words are looked up together.
-BLOCK_BYTES = 48 << 20
+BLOCK_BYTES = 32 << 20
 
 #: Places of words whose ids leave a task together, in one row for each block.
 PLACES = 500_000
@@ -95,7 +95,7 @@ def encode_words(places: DataFrame, tokenizer: str) -> DataFrame:
         return pa.RecordBatch.from_arrays([pa.array(waiting, pa.int64()), *packed], names)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table, last, ids = word_table(tokenizer, lower=False), None, b""
+        table, last, ids = WordTable(tokenizer, lower=False), None, b""
         waiting, n = defaultdict(list), 0
         for batch in batches:
             for block, word in zip(batch.column("block").to_pylist(), batch.column("word").to_pylist(), strict=True):
@@ -106,7 +106,6 @@ def encode_words(places: DataFrame, tokenizer: str) -> DataFrame:
             if n >= PLACES:
                 yield rows(waiting)
                 waiting, n = defaultdict(list), 0
-        table.clear()  # the process goes on to other tasks
         yield rows(waiting)
 
     return places.repartition("word").sortWithinPartitions("word").mapInArrow(encode, "block long, words binary, counts binary, ids binary")

@@ -81,6 +81,9 @@ def reserve_distribution(errors: DataFrame, globals_: dict[str, float], seed: in
     where the reserve is negative, and fixed where either is 0; cohorts are independent. Each account is simulated on
     its own, from the seed and its name, so a row depends neither on other accounts nor on where it is computed. A
     task holds two numbers for each draw. A reserve or error that is null makes all of the account's figures null.
+
+    The accounts' rows are few but each costs much work, so they are dealt to a fixed number of tasks, which adaptive
+    execution doesn't merge for their small size.
     """
     attach, exhaust = globals_["adc_attachment_pct"], globals_["adc_exhaustion_pct"]
 
@@ -101,7 +104,8 @@ def reserve_distribution(errors: DataFrame, globals_: dict[str, float], seed: in
         points = np.quantile(outcome, [0.5, 0.75, 0.95, 0.995])
         return pd.DataFrame([[key[0], booked, *points, (outcome > low).mean(), (outcome > high).mean(), recovered]])
 
-    rows = errors.select(*COHORT, "reserve", "standard_error")
+    tasks = int(errors.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    rows = errors.select(*COHORT, "reserve", "standard_error").repartition(tasks, "account_id")
     return rows.groupBy("account_id").applyInPandas(simulate, "account_id string, " + ", ".join(f"{c} double" for c in DISTRIBUTION))
 
 

@@ -47,3 +47,10 @@ def test_distribution(spark):
     assert simulate(errors.repartition(5)) == found
     assert simulate(errors, 7)["one"] != found["one"]
     assert simulate(errors.limit(0)) == {}
+
+
+def test_accounts_are_simulated_in_several_tasks(spark):
+    """Accounts have few rows each, but much work."""
+    rows = [(f"account {i}", "A", 2024, 1000.0, 400.0, "x") for i in range(40)]
+    found = reliability.reserve_distribution(spark.createDataFrame(rows, SCHEMA), TERMS)
+    assert found.rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions")) > 1

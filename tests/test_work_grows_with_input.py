@@ -1,6 +1,10 @@
 """Large tables: rows move once, nothing is sorted before it moves, and small tables that many branches read are kept."""
 
+import re
+from datetime import date as D
+
 from lossdev.operators import cleaning
+from lossdev.plans import jobs
 from lossdev.plans.book import Book
 
 
@@ -12,3 +16,24 @@ def test_headers_are_dealt_by_claim_before_they_are_reduced(spark, sf0001):
 def test_claim_counts_are_computed_once(spark, sf0001):
     plan = Book(spark, sf0001).claim_counts._jdf.queryExecution().optimizedPlan().toString()
     assert "LogicalRDD" in plan and "Aggregate" not in plan
+
+
+def test_ranking_and_header_join_share_one_shuffle(spark, monkeypatch):
+    """Most rows belong to one claim, which is spread over many tasks; the flags are those of a small table."""
+    rows = [(f"t{i:04}", "busy" if i % 3 else f"c{i % 90}", D(2024, 1, 1 + i % 9), "Payment", str(i % 40)) for i in range(900)]
+    rows += [(f"u{i}", "busy", D(2024, 1, 1), "Payment", "7") for i in range(300)] + [("v", "unknown", D(2024, 1, 1), "Payment", "7")]
+    table = spark.createDataFrame([(*r, None, None) for r in rows], "transaction_id string, claim_id string, transaction_date date, transaction_type string, amount string, _loaded_at timestamp, _source_file string")
+    heads = [(c, "a", "A", 2024, D(2023, 12, 1)) for c in ["busy", *(f"c{i}" for i in range(90))]]
+    claims = spark.createDataFrame(heads, "claim_id string, account_id string, rating_group string, accident_year int, report_date date")
+    plain = sorted(map(str, cleaning.flag_transactions(table, claims).collect()))
+    monkeypatch.setattr(cleaning, "SPLIT_ROWS", 10)
+    monkeypatch.setattr(cleaning, "LARGE_SHARE", 0.1)
+    flagged = cleaning.flag_transactions(table, claims.hint("merge"))
+    assert sorted(map(str, flagged.collect())) == plain
+    plan = cleaning.flag_transactions(table, claims.hint("merge"))._jdf.queryExecution().executedPlan().toString()
+    assert len(re.findall(r"hashpartitioning\(claim_id#\d+, _range#\d+, \d+\)", plan)) == 2  # the ledger and the headers
+    assert not re.search(r"hashpartitioning\(claim_id#\d+, \d+\)", plan)
+
+
+def test_contract_tests_rank_the_ledger_once(spark, sf0001):
+    assert "row_number" not in jobs.mart_contract_tests(spark, sf0001)._jdf.queryExecution().optimizedPlan().toString()

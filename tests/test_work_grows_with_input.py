@@ -3,7 +3,9 @@
 import re
 from datetime import date as D
 
-from lossdev.operators import cleaning
+from pyspark.sql import functions as F
+
+from lossdev.operators import cleaning, marts
 from lossdev.plans import jobs
 from lossdev.plans.book import Book
 
@@ -37,3 +39,12 @@ def test_ranking_and_header_join_share_one_shuffle(spark, monkeypatch):
 
 def test_contract_tests_rank_the_ledger_once(spark, sf0001):
     assert "row_number" not in jobs.mart_contract_tests(spark, sf0001)._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_claims_are_summed_in_one_shuffle(spark):
+    rows = [(f"t{i}", f"c{i % 7}", D(2024, 1, 1 + i % 5), ("Payment", "CaseReserveEstimate", None)[i % 3], i) for i in range(200)]
+    valid = spark.createDataFrame(rows, "transaction_id string, claim_id string, transaction_date date, transaction_type string, amount int").withColumn("amount", F.col("amount").cast("decimal(18,2)"))
+    totals = marts.claim_totals(marts.single_totals(valid))
+    assert totals._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    by_day = marts.claim_totals(marts.daily_totals(valid))
+    assert totals.dtypes == by_day.dtypes and sorted(totals.collect()) == sorted(by_day.collect())

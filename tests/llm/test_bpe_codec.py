@@ -1,6 +1,9 @@
+import tracemalloc
+
 import numpy as np
 import pyarrow as pa
 import pytest
+import zstandard
 from tokenizers import Tokenizer
 
 from lossdev.llm import bpe_codec
@@ -49,3 +52,23 @@ def test_pieces_that_end_within_a_letter_decode_as_the_library_does():
 
 def test_empty_table(none):
     assert bpe_codec.decode_ids(bpe_codec.encode_texts(none, CONTENT), CONTENT).count() == 0
+
+
+def test_ids_are_placed_without_an_object_for_each_word():
+    """The made-up words all differ, so that an object for each of them and of their ids would take some 90 MB."""
+    letters = str.maketrans("0123456789", "ghijklmnop")
+    texts = [" ".join(f"{i:x}" for i in range(n, n + 1000)).translate(letters).encode() for n in range(2**20, 2**20 + 700_000, 1000)]
+    rows = pa.record_batch({"key": pa.array(range(700)), "block": pa.array([0] * 700), "text": pa.array(texts, pa.binary())})
+    block = pa.Table.from_batches(bpe_codec.bundled(iter([rows])))
+    words = bpe_codec.distinct_words(block)["word"].to_pylist()
+    pack, four = zstandard.compress, np.full(len(words), 4, "<u4").tobytes()
+    sizes = np.array([len(w) for w in words], "<u4").tobytes()
+    columns = {"words": b"".join(words), "word_sizes": sizes, "ids": np.arange(len(words), dtype="<u4").tobytes(), "id_sizes": four}
+    found = pa.table({name: pa.array([pack(data)], pa.binary()) for name, data in columns.items()})
+    tracemalloc.start()
+    placed = bpe_codec.place_ids(block, found)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    back = [b"".join(words[i] for i in np.frombuffer(ids, "<u4")) for ids in placed["token_ids"].to_pylist()]
+    assert back == texts and placed["key"].to_pylist() == list(range(700))
+    assert peak < 45 << 20

@@ -52,12 +52,14 @@ def payments_above_reserve_scores(spark: SparkSession, folder: str) -> DataFrame
 def incurred_triangle(spark: SparkSession, folder: str) -> DataFrame:
     """Paid plus outstanding case reserves of each cohort at each age."""
     b = Book(spark, folder)
+    b.sum_days_by_year()
     return case_reserves.incurred_triangle(b.claim_days, b.triangle, b.config)
 
 
 def unreported_reserve(spark: SparkSession, folder: str) -> DataFrame:
     """How much of each cohort's booked ultimate isn't on known claims: the ultimate less what is incurred."""
     b = Book(spark, folder)
+    b.sum_days_by_year()
     incurred = case_reserves.incurred_triangle(b.claim_days, b.triangle, b.config)
     latest = incurred.groupBy(*case_reserves.COHORT).agg(F.max_by("incurred", "dev_age_months").cast("double").alias("incurred"))
     booked = reports.booked(b.results()).select(*case_reserves.COHORT, "ultimate").join(latest, case_reserves.COHORT)

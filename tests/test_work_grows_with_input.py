@@ -5,8 +5,8 @@ from datetime import date as D
 
 from pyspark.sql import functions as F
 
-from lossdev.operators import cleaning, marts
-from lossdev.plans import jobs
+from lossdev.operators import case_reserves, cleaning, marts
+from lossdev.plans import jobs, studies
 from lossdev.plans.book import Book
 
 
@@ -48,3 +48,8 @@ def test_claims_are_summed_in_one_shuffle(spark):
     assert totals._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
     by_day = marts.claim_totals(marts.daily_totals(valid))
     assert totals.dtypes == by_day.dtypes and sorted(totals.collect()) == sorted(by_day.collect())
+
+
+def test_case_reserves_read_the_ledger_once(spark, sf0001):
+    for job in (studies.unreported_reserve,):
+        assert "transaction_type" not in job(spark, sf0001)._jdf.queryExecution().optimizedPlan().toString()

@@ -51,5 +51,14 @@ def test_claims_are_summed_in_one_shuffle(spark):
 
 
 def test_case_reserves_read_the_ledger_once(spark, sf0001):
-    for job in (studies.unreported_reserve,):
+    for job in (studies.case_reserve_runoff_by_handler, studies.unreported_reserve):
         assert "transaction_type" not in job(spark, sf0001)._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_years_give_the_run_off_of_days(spark):
+    rows = [(f"t{i:03}", f"c{i % 7}", D(2018 + i % 8, 1 + i % 12, 1 + i % 28), ("Payment", "CaseReserveEstimate")[i // 7 % 2], i) for i in range(400)]
+    valid = spark.createDataFrame(rows, "transaction_id string, claim_id string, transaction_date date, transaction_type string, amount int").withColumn("amount", F.col("amount").cast("decimal(18,2)"))
+    heads = spark.createDataFrame([(f"c{i}", "a", "A", 2018, D(2023, 6, 1) if i % 3 == 0 else None) for i in range(7)], "claim_id string, account_id string, rating_group string, accident_year int, close_date date")
+    days = marts.daily_totals(valid).join(heads, "claim_id")
+    found, expected = (sorted(case_reserves.runoff(df).collect()) for df in (marts.yearly_totals(days), days))
+    assert found == expected and len(found) > 20

@@ -1,7 +1,10 @@
+import resource
 import tracemalloc
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 import zstandard
 from tokenizers import Tokenizer
@@ -72,3 +75,15 @@ def test_ids_are_placed_without_an_object_for_each_word():
     back = [b"".join(words[i] for i in np.frombuffer(ids, "<u4")) for ids in placed["token_ids"].to_pylist()]
     assert back == texts and placed["key"].to_pylist() == list(range(700))
     assert peak < 45 << 20
+
+
+def test_a_task_gives_back_what_arrow_kept_of_the_one_before():
+    """The arrays stand for an earlier task's texts. A worker process that held them would add them to its next task's memory."""
+    resident = lambda: int(Path("/proc/self/statm").read_text().split()[1]) * resource.getpagesize()
+    rows = pa.record_batch({"key": pa.array([1]), "block": pa.array([0]), "text": pa.array([b"a word"], pa.binary())})
+    block = pa.Table.from_batches(bpe_codec.bundled(iter([rows])))
+    earlier = [pc.add(pa.array(np.arange(30_000)), 1) for _ in range(800)]
+    held = resident()
+    del earlier
+    assert bpe_codec.distinct_words(block)["word"].to_pylist() == [b" word", b"a"]
+    assert held - resident() > 150 << 20

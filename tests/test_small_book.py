@@ -11,7 +11,7 @@ import pytest
 
 from lossdev.operators import marts
 from lossdev.plans import jobs
-from lossdev.sources import schemas
+from lossdev.sources import schemas, tables
 from lossdev.sources.tables import read_written
 
 YEARS = range(2020, 2026)
@@ -135,6 +135,26 @@ def test_a_load_moves_its_cohorts_and_updates_the_marts(spark, with_load, tmp_pa
         assert a == b, name
 
 
+def test_a_load_writes_transactions_of_its_claims_only(spark, with_load, tmp_path, monkeypatch):
+    """Two loads, and a third time with so many claims that all transactions are written again; each equals a rebuild."""
+    out, day = str(tmp_path / "marts"), dt.date(2025, 3, 1)
+    folder = with_load([], [("T-a", "C2022", day, "Payment", "50.00"), ("T-b", None, day, "Payment", "1")])
+    written = lambda: spark.read.option("recursiveFileLookup", True).parquet(f"{out}/versions/flag_transactions").count()
+    ledger = spark.read.parquet(f"{folder}/claims_transactions.parquet")
+    of_claim = ledger.where("claim_id = 'C2022'").count()
+    jobs.load_changed_claims(spark, folder, out=out)
+    assert written() == ledger.count() - 2 + of_claim + 1
+    more = [("T-c", "C2022", day, "Payment", "50.00", dt.datetime(2026, 3, 1), "extract"), ("T-d", "C2021", day, "Payment", "7", dt.datetime(2026, 3, 1), "extract")]
+    spark.createDataFrame(more, schemas.CLAIMS_TRANSACTIONS).write.mode("append").parquet(f"{folder}/claims_transactions.parquet")
+    jobs.build_marts(spark, folder, str(tmp_path / "rebuilt"))
+    for few in (tables.FEW_CLAIMS, 0):
+        monkeypatch.setattr(tables, "FEW_CLAIMS", few)
+        jobs.load_changed_claims(spark, folder, out=out)
+        for name in ("flag_transactions", "valid_transactions", "quarantine_transactions", "claim_fact", "transaction_fact", "paid_triangle"):
+            a, b = (sorted(map(str, read_written(spark, at, name).collect())) for at in (out, str(tmp_path / "rebuilt")))
+            assert a == b, name
+
+
 def test_a_load_of_repeats_moves_nothing(spark, with_load):
     folder = with_load([], [("T2020-0", "C2020", dt.date(2020, 3, 1), "Payment", "100.00")])
     assert jobs.load_movement(spark, folder).count() == 0
